@@ -11,13 +11,17 @@ shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxlake.operators import bronze as bronze_ops
 from wxlake.operators import gold as gold_ops
 from wxlake.operators import report as report_ops
 from wxlake.operators import responses
 from wxlake.operators import silver as silver_ops
-from wxlake.session import pin_utc
+from wxlake.plans import jobs
+from wxlake.schemas import BRONZE_COLUMNS
+from wxlake.session import fresh_dir, pin_utc
+from wxlake.sources import lake
 from wxlake.sources.tables import landed_responses
 
 
@@ -64,15 +68,14 @@ def flatten_slots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _slot_source(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     docs = responses.latest_documents(_landed(spark, root))
     return docs.select("zip_code", F.col("doc.city.id").alias("city_id"), "doc")
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rebuilt from bronze: one row per bronze row, 21 columns."""
-    return silver_frame(spark, root)
+    """Silver rebuilt from written bronze and written as a whole snapshot, read back."""
+    paths = _written_bronze(spark, root)
+    return jobs.bronze_to_silver(spark, paths)
 
 
 def silver_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +84,56 @@ def silver_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table of the star schema."""
-    return fact_frame(spark, root)
+    """Bronze, silver and gold written in turn; the gold fact read back."""
+    paths = _written_bronze(spark, root)
+    jobs.bronze_to_silver(spark, paths)
+    return jobs.silver_to_gold(spark, paths)["weather_prediction"]
+
+
+# --- written bronze ----------------------------------------------------------
+
+# Output columns of the bronze read-back queries.
+BRONZE_VIEW = ["zip_code", "city_id", "dt", "weather_id", "main_temp", "rain_3h"]
+
+# Split instant of the two-batch bronze and merge checks (UTC).
+BATCH_SPLIT = "2026-02-15 00:00:00"
+
+
+def _written_bronze(spark: SparkSession, root: str) -> jobs.LakePaths:
+    paths = jobs.LakePaths(fresh_dir(spark, "lake"))
+    jobs.raw_to_bronze(_landed(spark, root), paths)
+    return paths
+
+
+def raw_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Every code's newest good document flattened and written as zip-partitioned bronze, read back."""
+    paths = _written_bronze(spark, root)
+    return lake.read_bronze(spark, paths.bronze).select(*BRONZE_COLUMNS)
+
+
+def write_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Two batches split by fetch time written to one bronze folder, the second twice.
+
+    Codes with a good response in the second batch are replaced; the others
+    keep their first-batch rows; the repeated write changes nothing.
+    """
+    landed = _landed(spark, root)
+    split = F.lit(BATCH_SPLIT).cast("timestamp")
+    paths = jobs.LakePaths(fresh_dir(spark, "lake"))
+    jobs.raw_to_bronze(landed.where(F.col("fetched_at") < split), paths, batch_id="1")
+    second = landed.where(F.col("fetched_at") >= split)
+    jobs.raw_to_bronze(second, paths, batch_id="2")
+    jobs.raw_to_bronze(second, paths, batch_id="2")
+    return lake.read_bronze(spark, paths.bronze).select(*BRONZE_VIEW)
+
+
+def bronze_as_of(spark: SparkSession, root: str, as_of: str = "2026-02-15 00:00:00") -> DataFrame:
+    """Bronze rebuilt into a separate location from responses fetched at or before ``as_of``."""
+    landed = _landed(spark, root)
+    past = landed.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+    paths = jobs.LakePaths(fresh_dir(spark, "lake-as-of"))
+    jobs.raw_to_bronze(past, paths)
+    return lake.read_bronze(spark, paths.bronze).select(*BRONZE_VIEW)
 
 
 def dim_city(spark: SparkSession, root: str) -> DataFrame:
