@@ -222,3 +222,21 @@ def revision_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
 def approx_temperature_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_temperature_quantiles(_history(spark, root))
 
+
+
+def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Good responses merged into a latest-forecast table in two batches split by fetch time.
+
+    The second merge touches only the forecast dates its rows fall on; the
+    result equals resolving all responses at once.
+    """
+    from wxlake.plans.layers import BATCH_SPLIT
+    from wxlake.session import fresh_dir
+    from wxlake.streaming.landing_stream import merge_latest_forecast, read_latest_forecast
+
+    landed = _landed(spark, root)
+    split = F.lit(BATCH_SPLIT).cast("timestamp")
+    table = fresh_dir(spark, "latest-forecast")
+    merge_latest_forecast(landed.where(F.col("fetched_at") < split), table)
+    merge_latest_forecast(landed.where(F.col("fetched_at") >= split), table)
+    return read_latest_forecast(spark, table)
