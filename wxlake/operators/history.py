@@ -24,7 +24,8 @@ def compact_good_objects(landed: DataFrame) -> DataFrame:
     the distinct condition labels; the whole body is dropped before the
     deduplicating shuffle.
     """
-    c = classify(landed).where(F.col("reason").isNull())
+    c = classify(landed)
+    good = F.col("reason").isNull()
     city = F.col("doc.city")
     slots = F.transform(
         F.col("doc.list"),
@@ -38,13 +39,21 @@ def compact_good_objects(landed: DataFrame) -> DataFrame:
             F.transform(s["weather"], lambda w: w["main"]).alias("mains"),
         ),
     )
-    return c.select(
-        *META_COLUMNS,
-        F.col("zip"),
-        city.getField("id").alias("city_id"),
-        city_key(city["coord"]["lat"], city["coord"]["lon"], city["country"]).alias("city_key"),
-        slots.alias("slots"),
-    ).dropDuplicates(["object_key"])
+    # Deduplicate first and filter after: a filter on the reason placed before
+    # the aggregation would be pushed below it and parse every body twice.
+    return (
+        c.select(
+            *META_COLUMNS,
+            F.col("zip"),
+            good.alias("good"),
+            F.when(good, city.getField("id")).alias("city_id"),
+            F.when(good, city_key(city["coord"]["lat"], city["coord"]["lon"], city["country"])).alias("city_key"),
+            F.when(good, slots).alias("slots"),
+        )
+        .dropDuplicates(["object_key"])
+        .where(F.col("good"))
+        .drop("good")
+    )
 
 
 def forecast_history(compact: DataFrame) -> DataFrame:

@@ -285,25 +285,16 @@ def unknown_paths(body: Column) -> Column:
     return F.array_distinct(F.concat(*found))
 
 
-def schema_drift(objects: DataFrame) -> DataFrame:
+def schema_drift(landed: DataFrame) -> DataFrame:
     """Field paths that landed JSON objects carry and the declared raw schema lacks.
 
-    ``objects``: one row per distinct object whose body is one JSON object,
-    with ``object_key`` and ``body``.  Paths are gathered per object with
-    higher-order functions (no per-row Python), then counted per path.
+    Only bodies that are one JSON object count (type errors allowed).  Paths
+    are gathered per object with higher-order functions in one projection (no
+    per-row Python, and the body parsed once as a map), then counted per path
+    over distinct objects, so repeated deliveries count once.
     """
-    per_object = objects.select("object_key", F.explode(unknown_paths(F.col("body"))).alias("path"))
-    return per_object.groupBy("path").agg(F.count_distinct("object_key").alias("n_objects"))
-
-
-def json_object_bodies(classified: DataFrame) -> DataFrame:
-    """Landed rows whose body is one JSON object, type errors allowed (repeats kept)."""
     trimmed = F.btrim(F.col("body"), F.lit(" \t\n\r"))
-    parsed_map = F.from_json(F.col("body"), _MAP)
-    return (
-        classified.where(
-            trimmed.startswith("{") & trimmed.endswith("}") & parsed_map.isNotNull()
-        )
-        .select("object_key", "body")
-    )
-
+    valid = trimmed.startswith("{") & trimmed.endswith("}") & F.from_json(F.col("body"), _MAP).isNotNull()
+    paths = F.when(valid, unknown_paths(F.col("body")))
+    per_object = landed.select("object_key", F.explode(paths).alias("path"))
+    return per_object.groupBy("path").agg(F.count_distinct("object_key").alias("n_objects"))

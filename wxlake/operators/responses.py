@@ -60,12 +60,28 @@ def reject_reason(body: Column, doc: Column) -> Column:
     )
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Spread landed rows over all task slots when they arrive in fewer files than slots.
+
+    Parsing is the CPU-heavy step, and a table held in a handful of files (or
+    one row group) would otherwise be parsed by a handful of tasks.  Rows are
+    hashed on the object key, so a later deduplication by key finds them
+    already clustered and adds no exchange.  A large table spans many more
+    files than slots and is left as scanned.
+    """
+    slots = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.isStreaming or len(landed.inputFiles()) >= slots:
+        return landed
+    return landed.repartition(slots, "object_key")
+
+
 def classify(landed: DataFrame) -> DataFrame:
     """Landed rows with ``zip`` (trimmed code), ``doc`` (parsed body) and ``reason``.
 
     One output row per input row; repeated deliveries stay repeated.  The body
     is parsed exactly once here and everything downstream reads ``doc``.
     """
+    landed = spread(landed)
     parsed = landed.select(*landed.columns, parse_body(F.col("body")).alias("doc"))
     return parsed.select(
         *landed.columns,
@@ -145,9 +161,3 @@ def latest_documents(landed: DataFrame) -> DataFrame:
     """The newest good document of every postal code (see ``newest_good_per_zip``)."""
     winners = newest_good_per_zip(response_index(landed))
     return chosen_documents(landed, winners)
-
-
-def good_documents(landed: DataFrame) -> DataFrame:
-    """Every good landing object once, parsed, with its metadata and trimmed zip."""
-    c = classify(landed).where(F.col("reason").isNull())
-    return c.select(*META_COLUMNS, F.col("zip"), F.col("doc")).dropDuplicates(["object_key"])

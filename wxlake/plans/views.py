@@ -114,29 +114,42 @@ def cnt_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Good documents whose declared slot count differs from their slots."""
     good = (
         responses.classify(_landed(spark, root))
-        .where(F.col("reason").isNull())
         .select(
             "object_key",
             "zip",
+            F.col("reason").isNull().alias("good"),
             F.col("doc.cnt").alias("cnt"),
             F.size(F.col("doc.list")).cast("int").alias("n_slots"),
         )
         .dropDuplicates(["object_key"])
+        .where(F.col("good"))
     )
     return quality.cnt_mismatch(good)
 
 
-def _good_objects_narrow(spark: SparkSession, root: str) -> DataFrame:
-    return responses.classify(_landed(spark, root)).where(F.col("reason").isNull())
+def _good_objects(spark: SparkSession, root: str, *cols) -> DataFrame:
+    """Narrow columns of every good object once.
+
+    Deduplicated before the filter on the reason, so the filter cannot be
+    pushed under the aggregation and cause a second parse of every body.
+    """
+    c = responses.classify(_landed(spark, root))
+    good = F.col("reason").isNull()
+    return (
+        c.select("object_key", good.alias("good"), *cols)
+        .dropDuplicates(["object_key"])
+        .where(F.col("good"))
+    )
 
 
 def condition_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Weather condition codes seen in every good response, with labels and ambiguity."""
-    good = _good_objects_narrow(spark, root).select(
-        "object_key",
+    good = _good_objects(
+        spark,
+        root,
         F.col("doc.city.id").alias("city_id"),
         F.flatten(F.transform(F.col("doc.list"), lambda s: F.coalesce(s["weather"], F.array()))).alias("w"),
-    ).dropDuplicates(["object_key"])
+    )
     conds = good.select("city_id", F.explode("w").alias("c")).select(
         F.col("c.id").alias("weather_id"),
         F.col("c.main").alias("main"),
@@ -148,15 +161,15 @@ def condition_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """City ids seen under more than one name, and how many forms those names reduce to."""
-    cities = _good_objects_narrow(spark, root).select(
-        F.col("doc.city.id").alias("city_id"), F.col("doc.city.name").alias("city_name")
+    cities = _good_objects(
+        spark, root, F.col("doc.city.id").alias("city_id"), F.col("doc.city.name").alias("city_name")
     )
     return quality.city_name_variants(cities)
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Field paths in landed JSON objects that the declared raw schema does not know."""
-    return quality.schema_drift(quality.json_object_bodies(_landed(spark, root)))
+    return quality.schema_drift(responses.spread(_landed(spark, root)))
 
 
 # --- analytics over the fact and report ----------------------------------------
