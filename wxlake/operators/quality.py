@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from wxlake.functions import city_key, epoch_to_timestamp
 from wxlake.operators.sizing import broadcast_if_small
 from wxlake.schemas import RAW_SCHEMA
+from wxlake.session import ship_package
 
 
 def _unpivot(wide: DataFrame, names: list[str], fields: list[str]) -> DataFrame:
@@ -190,6 +191,7 @@ def city_name_variants(cities: DataFrame) -> DataFrame:
     made distinct per id before the normalising helper runs, so it sees one
     row per spelling, not one per response.
     """
+    ship_package(cities.sparkSession)
     names = cities.where(F.col("city_id").isNotNull() & F.col("city_name").isNotNull()).select(
         "city_id", "city_name"
     ).distinct()

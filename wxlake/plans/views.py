@@ -253,3 +253,14 @@ def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
     merge_latest_forecast(landed.where(F.col("fetched_at") < split), table)
     merge_latest_forecast(landed.where(F.col("fetched_at") >= split), table)
     return read_latest_forecast(spark, table)
+
+
+def land_raw_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landing object written as one file at its key, then the landing folder read back."""
+    from wxlake.session import fresh_dir
+    from wxlake.sources.landing import land_raw_responses as land
+    from wxlake.sources.landing import read_landing
+
+    landing_root = fresh_dir(spark, "landing")
+    land(_landed(spark, root), landing_root).count()
+    return read_landing(spark, landing_root).select("object_key", "body")

@@ -48,3 +48,39 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared root for one job run."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) pickle
+    functions by reference, so workers must import ``wxlake``.  When the
+    package is not installed on the executors it is zipped into the shared
+    folder and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "pyfiles")
+    local = target.removeprefix("file:")
+    if "://" in local:
+        local = os.path.join(tempfile.mkdtemp(prefix="wxlake-zip-"), "wxlake.zip")
+    else:
+        os.makedirs(local, exist_ok=True)
+        local = os.path.join(local, "wxlake.zip")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(package):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(local)
+    _SHIPPED.add(sc.applicationId)

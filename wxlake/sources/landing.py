@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxlake.session import ship_package
+
 # Path fields of an object key: the run folder and the postal-code folder.
 RUN_PATTERN = r"run_id=([^/]*)/"
 ZIP_PATTERN = r"zip_code=([^/]*)/"
@@ -67,6 +69,7 @@ def land_raw_responses(landed: DataFrame, landing_root: str) -> DataFrame:
     is written under a temporary name and moved into place.  Returns one row
     per input row with the key, size and whether this run created the file.
     """
+    ship_package(landed.sparkSession)
     rows = landed.select("object_key", "body")
     result = rows.mapInPandas(
         _write_objects(landing_root), "object_key string, size_bytes bigint, created boolean"
@@ -103,6 +106,7 @@ def read_landing(spark: SparkSession, landing_root: str, prefix: str = "landing/
     """
     from pyarrow import fs as pafs
 
+    ship_package(spark)
     filesystem, base = _filesystem(landing_root)
     top = f"{base}/{prefix}"
     runs = [
