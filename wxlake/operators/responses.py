@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.functions import is_blank, strip_blanks
-from wxlake.operators.sizing import broadcast_if_small
+from wxlake.operators.sizing import broadcast_if_small, broadcast_limit
 from wxlake.schemas import CORRUPT_COLUMN, RAW_SCHEMA_WITH_CORRUPT
 
 EMPTY, UNREADABLE, NO_FORECAST = "empty", "unreadable", "no_forecast"
@@ -139,14 +139,20 @@ def newest_good_per_zip(index: DataFrame) -> DataFrame:
     )
 
 
-def chosen_documents(landed: DataFrame, chosen_keys: DataFrame) -> DataFrame:
+def chosen_documents(landed: DataFrame, chosen_keys: DataFrame, known_rows: int | None = None) -> DataFrame:
     """The parsed documents of the chosen object keys, one row per object.
 
     Only the chosen objects' bodies are read again and parsed: the key set is
     joined to the landed rows as a semi-join, broadcast when its checked size
-    allows and shuffled on the key otherwise.
+    allows and shuffled on the key otherwise.  ``known_rows`` is the row count
+    of keys that are already stored and distinct, which skips a second check.
     """
-    keys = broadcast_if_small(chosen_keys.select("object_key").distinct())
+    if known_rows is None:
+        keys = broadcast_if_small(chosen_keys.select("object_key").distinct())
+    elif known_rows <= broadcast_limit(chosen_keys):
+        keys = F.broadcast(chosen_keys.select("object_key"))
+    else:
+        keys = chosen_keys.select("object_key")
     rows = landed.join(keys, "object_key", "left_semi").dropDuplicates(["object_key"])
     return rows.select(
         "object_key",

@@ -77,7 +77,7 @@ def raw_to_bronze(landed: DataFrame, paths: LakePaths, batch_id: str = "full") -
     n_fresh = fresh.count()
     if n_fresh == 0:
         return 0
-    docs = responses.chosen_documents(landed, fresh)
+    docs = responses.chosen_documents(landed, fresh, known_rows=n_fresh)
     lake.write_bronze(bronze_ops.to_bronze(docs), paths.bronze)
 
     kept = stored.join(fresh.select("zip_code"), "zip_code", "left_anti")
