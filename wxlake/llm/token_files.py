@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ from wxlake.llm.words import texts_of
 
 BLOCK = 1 << 16
 CHUNK = 1 << 20  # a chunk ends with the document that fills it
-REMEMBERED = 400_000
+#: Words that each worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
 
 _FILE = "part int, chunk int, doc_ids array<long>, lengths array<long>, planes array<int>, data binary"
 
@@ -66,6 +68,12 @@ class WordEncoder:
             yield b"".join(map(self.ids.__getitem__, words))
 
 
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that later ones know the words already."""
+    return WordEncoder(path)
+
+
 def pack(ids: bytes) -> tuple[list[int], bytes]:
     """Sizes of the compressed planes, and the planes."""
     compress = zstandard.ZstdCompressor(level=3).compress
@@ -92,7 +100,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part_no, chunk = WordEncoder(model), TaskContext.get().partitionId(), 0
+        encoder, part_no, chunk = shared_encoder(model), TaskContext.get().partitionId(), 0
         held: list[tuple[int | None, bytes]] = []
         size = 0
 
