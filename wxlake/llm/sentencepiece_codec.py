@@ -20,6 +20,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import ahocorasick
@@ -32,7 +33,7 @@ from wxlake.llm.words import texts_of
 SPACE = "▁"  # stands for a space inside tokens
 
 #: Words, or pairs of tokens, that each worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class _Remembered(dict):
@@ -148,6 +149,12 @@ class PieceEncoder:
         return self.library.decode(ids) if ids else ""
 
 
+@cache
+def shared_encoder(model_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, so that later ones know the words already."""
+    return PieceEncoder(model_file)
+
+
 def encode_documents(docs: DataFrame, model_file: str | None = None, *, with_ids: bool = False, with_text: bool = False) -> DataFrame:
     """One row per document: doc_id, n_tokens, ids_sha256, decoded_sha256 (and ids, decoded_text if asked for).
 
@@ -160,7 +167,7 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, *, with_ids
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(path)
+        encoder = shared_encoder(path)
         for part in parts:
             rows = []
             for text in texts_of(pa.chunked_array([part["text"]])):
