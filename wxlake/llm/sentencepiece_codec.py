@@ -33,7 +33,7 @@ from wxlake.llm.words import texts_of
 SPACE = "▁"  # stands for a space inside tokens
 
 #: Words, or pairs of tokens, that each worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class _Remembered(dict):
