@@ -53,7 +53,7 @@ def _chunks(docs: DataFrame, chunk_chars: int) -> tuple[DataFrame, int]:
     n = math.ceil(chars / chunk_chars) + 1
     shares = [i / n for i in range(1, n)]
     bounds = docs.approxQuantile("doc_id", shares, 0.1 / n) if shares else []
-    splits = [-math.inf, *sorted(set(bounds)), math.inf]
+    splits = [-math.inf, *(sorted(set(bounds)) or [0.0]), math.inf]
     dealt = Bucketizer(splits=splits, inputCol="place", outputCol="chunk", handleInvalid="keep").transform(
         docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("place"))
     )
