@@ -166,18 +166,16 @@ def approx_distinct_cities_per_day(cities: DataFrame, rsd: float = 0.01, exact_b
     A HyperLogLog++ sketch per day keeps the cost flat at scale.  Days whose
     estimate is small are recounted exactly from their distinct (day, city)
     pairs, which are few by construction, so small counts carry no sketch error.
-    ``cities``: one row per good object with ``fetched_at`` and ``city_id``.
+    A day whose responses name no city counts 0.  ``cities``: one row per good object with ``fetched_at`` and ``city_id``.
     """
-    dated = cities.where(F.col("city_id").isNotNull()).select(
-        F.to_date("fetched_at").alias("fetch_date"), "city_id"
-    )
+    dated = cities.select(F.to_date("fetched_at").alias("fetch_date"), "city_id")
     sketch = dated.groupBy("fetch_date").agg(F.approx_count_distinct("city_id", rsd).alias("approx"))
     small_days = sketch.where(F.col("approx") < exact_below).select("fetch_date")
     exact = (
         dated.join(broadcast_if_small(small_days), "fetch_date", "left_semi")
         .distinct()
         .groupBy("fetch_date")
-        .agg(F.count(F.lit(1)).alias("exact"))
+        .agg(F.count("city_id").alias("exact"))
     )
     return sketch.join(exact, "fetch_date", "left").select(
         "fetch_date", F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("approx_cities")

@@ -8,7 +8,7 @@ of whole bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions import city_key, epoch_to_timestamp, kelvin_to_celsius, rain_or_zero, wind_sector
@@ -132,8 +132,11 @@ def revision_by_lead_time(history: DataFrame, revisions: DataFrame) -> DataFrame
         & (F.col("temperature_celsius") == F.col("last_temperature"))
     )
     deviation = F.col("temperature_celsius") - F.col("last_temperature")
+    # An instant can list its final version twice; only one of equal rows is the final one.
+    place = F.row_number().over(Window.partitionBy("city_key", "forecast_datetime", is_final).orderBy("issued_at"))
     return (
-        rows.where(~is_final)
+        rows.withColumn("place", place)
+        .where(~is_final | (F.col("place") > 1))
         .select(F.floor(F.col("lead_hours") / 24).cast("int").alias("lead_day"), deviation.alias("d"))
         .groupBy("lead_day")
         .agg(

@@ -20,17 +20,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxlake.functions import is_blank, strip_blanks
-from wxlake.operators.sizing import broadcast_if_small, broadcast_limit
-from wxlake.schemas import CORRUPT_COLUMN, RAW_SCHEMA_WITH_CORRUPT
+from wxlake.operators.sizing import broadcast_if_small
+from wxlake.schemas import CORRUPT_COLUMN, RAW_SCHEMA
 
 EMPTY, UNREADABLE, NO_FORECAST = "empty", "unreadable", "no_forecast"
 
 # JSON's insignificant white space around a document.
 _JSON_BLANKS = " \t\n\r"
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+_WRAPPED = T.StructType([T.StructField("documents", T.ArrayType(RAW_SCHEMA)), T.StructField(CORRUPT_COLUMN, T.StringType())])
 
 META_COLUMNS = [
     "object_key", "run_id", "zip_code", "country_code", "fetched_at", "landed_at", "http_status",
@@ -38,12 +40,28 @@ META_COLUMNS = [
 
 
 def parse_body(body: Column) -> Column:
-    """The body parsed under the declared raw schema.
+    """The body parsed under the declared raw schema; null unless it is exactly one such document.
 
-    A document that is not valid JSON, or has a leaf of the wrong type, keeps
-    its text in ``_corrupt_record``.
+    The body is read as the only element of a list, so text after the document
+    or a second document makes the whole list invalid or longer than one.
     """
-    return F.from_json(body, RAW_SCHEMA_WITH_CORRUPT, _PARSE_OPTIONS)
+    wrapped = F.from_json(F.concat(F.lit('{"documents":['), body, F.lit("]}")), _WRAPPED, _PARSE_OPTIONS)
+    sound = wrapped.getField(CORRUPT_COLUMN).isNull() & (F.size(wrapped["documents"]) == 1)
+    return F.when(sound, wrapped["documents"][0])
+
+
+def _has_nested_text(body: Column, doc: Column) -> Column:
+    """True when an object or a list stands where the schema has a text."""
+
+    def nested(value: Column, key: str) -> Column:
+        return value.rlike(r"^[\[{]") & body.rlike(rf'"{key}"\s*:\s*[\[{{]')
+
+    def in_slot(slot: Column) -> Column:
+        conditions = F.exists(slot["weather"], lambda w: nested(w["description"], "description") | nested(w["icon"], "icon"))
+        return F.coalesce(conditions, F.lit(False)) | F.coalesce(nested(slot["sys"]["pod"], "pod"), F.lit(False))
+
+    city = F.coalesce(nested(doc["city"]["name"], "name"), F.lit(False)) | F.coalesce(nested(doc["city"]["country"], "country"), F.lit(False))
+    return city | F.coalesce(F.exists(doc["list"], in_slot), F.lit(False))
 
 
 def reject_reason(body: Column, doc: Column) -> Column:
@@ -53,35 +71,19 @@ def reject_reason(body: Column, doc: Column) -> Column:
     return (
         F.when(is_blank(body), F.lit(EMPTY))
         .when(
-            ~one_object | doc.isNull() | doc.getField(CORRUPT_COLUMN).isNotNull(),
+            ~one_object | doc.isNull() | _has_nested_text(body, doc),
             F.lit(UNREADABLE),
         )
         .when(doc.getField("city").isNull() | doc.getField("list").isNull(), F.lit(NO_FORECAST))
     )
 
 
-def spread(landed: DataFrame) -> DataFrame:
-    """Spread landed rows over all task slots when they arrive in fewer files than slots.
-
-    Parsing is the CPU-heavy step, and a table held in a handful of files (or
-    one row group) would otherwise be parsed by a handful of tasks.  Rows are
-    hashed on the object key, so a later deduplication by key finds them
-    already clustered and adds no exchange.  A large table spans many more
-    files than slots and is left as scanned.
-    """
-    slots = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.isStreaming or len(landed.inputFiles()) >= slots:
-        return landed
-    return landed.repartition(slots, "object_key")
-
-
 def classify(landed: DataFrame) -> DataFrame:
     """Landed rows with ``zip`` (trimmed code), ``doc`` (parsed body) and ``reason``.
 
     One output row per input row; repeated deliveries stay repeated.  The body
     is parsed exactly once here and everything downstream reads ``doc``.
     """
-    landed = spread(landed)
     parsed = landed.select(*landed.columns, parse_body(F.col("body")).alias("doc"))
     return parsed.select(
         *landed.columns,
@@ -128,7 +130,7 @@ def newest_good_per_zip(index: DataFrame) -> DataFrame:
     return (
         index.where(F.col("good"))
         .groupBy("zip")
-        .agg(best.alias("best"), F.count_distinct("object_key").alias("n_good"))
+        .agg(best.alias("best"), F.count("object_key").alias("n_good"))
         .select(
             F.col("zip").alias("zip_code"),
             F.col("best.object_key").alias("object_key"),
@@ -139,20 +141,14 @@ def newest_good_per_zip(index: DataFrame) -> DataFrame:
     )
 
 
-def chosen_documents(landed: DataFrame, chosen_keys: DataFrame, known_rows: int | None = None) -> DataFrame:
+def chosen_documents(landed: DataFrame, chosen_keys: DataFrame) -> DataFrame:
     """The parsed documents of the chosen object keys, one row per object.
 
     Only the chosen objects' bodies are read again and parsed: the key set is
     joined to the landed rows as a semi-join, broadcast when its checked size
-    allows and shuffled on the key otherwise.  ``known_rows`` is the row count
-    of keys that are already stored and distinct, which skips a second check.
+    allows and shuffled on the key otherwise.
     """
-    if known_rows is None:
-        keys = broadcast_if_small(chosen_keys.select("object_key").distinct())
-    elif known_rows <= broadcast_limit(chosen_keys):
-        keys = F.broadcast(chosen_keys.select("object_key"))
-    else:
-        keys = chosen_keys.select("object_key")
+    keys = broadcast_if_small(chosen_keys.select("object_key").distinct())
     rows = landed.join(keys, "object_key", "left_semi").dropDuplicates(["object_key"])
     return rows.select(
         "object_key",

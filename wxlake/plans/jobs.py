@@ -6,7 +6,7 @@ raises and later layers stay as they were.
 Lake layout under a root folder::
 
     bronze/zip_code=<code>/   newest good document's rows per postal code
-    bronze_versions/          which object each bronze partition holds
+    bronze_versions/          which object each code follows; rows are only added
     quarantine/batch=<id>/    rejected objects with their reason
     silver/                   the silver snapshot
     gold/<table>/             weather_prediction, dim_city, dim_time
@@ -77,12 +77,12 @@ def raw_to_bronze(landed: DataFrame, paths: LakePaths, batch_id: str = "full") -
     n_fresh = fresh.count()
     if n_fresh == 0:
         return 0
-    docs = responses.chosen_documents(landed, fresh, known_rows=n_fresh)
-    lake.write_bronze(bronze_ops.to_bronze(docs), paths.bronze)
+    bronze = bronze_ops.to_bronze(responses.chosen_documents(landed, fresh)).checkpoint(eager=True)
+    lake.write_bronze(bronze, paths.bronze)
 
-    kept = stored.join(fresh.select("zip_code"), "zip_code", "left_anti")
-    updated = kept.unionByName(fresh.select("zip_code", "object_key", "fetched_at")).checkpoint(eager=True)
-    lake.write_versions(updated, paths.versions)
+    rows = bronze.groupBy("zip_code").agg(F.count("*").alias("n_rows"))
+    followed = fresh.join(rows, "zip_code", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
+    lake.write_versions(followed, paths.versions)
     return n_fresh
 
 
@@ -100,7 +100,7 @@ def read_quarantine(spark: SparkSession, paths: LakePaths) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, paths: LakePaths) -> DataFrame:
     """Rebuild the silver snapshot from all of bronze (declared schema, no shuffle)."""
     pin_utc(spark)
-    lake.write_silver(silver_ops.to_silver(lake.read_bronze(spark, paths.bronze)), paths.silver)
+    lake.write_silver(silver_ops.to_silver(lake.read_bronze(spark, paths.bronze, paths.versions)), paths.silver)
     return lake.read_silver(spark, paths.silver)
 
 

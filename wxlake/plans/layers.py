@@ -108,7 +108,7 @@ def _written_bronze(spark: SparkSession, root: str) -> jobs.LakePaths:
 def raw_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Every code's newest good document flattened and written as zip-partitioned bronze, read back."""
     paths = _written_bronze(spark, root)
-    return lake.read_bronze(spark, paths.bronze).select(*BRONZE_COLUMNS)
+    return lake.read_bronze(spark, paths.bronze, paths.versions).select(*BRONZE_COLUMNS)
 
 
 def write_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,7 @@ def write_bronze(spark: SparkSession, root: str) -> DataFrame:
     second = landed.where(F.col("fetched_at") >= split)
     jobs.raw_to_bronze(second, paths, batch_id="2")
     jobs.raw_to_bronze(second, paths, batch_id="2")
-    return lake.read_bronze(spark, paths.bronze).select(*BRONZE_VIEW)
+    return lake.read_bronze(spark, paths.bronze, paths.versions).select(*BRONZE_VIEW)
 
 
 def bronze_as_of(spark: SparkSession, root: str, as_of: str = "2026-02-15 00:00:00") -> DataFrame:
@@ -133,7 +133,7 @@ def bronze_as_of(spark: SparkSession, root: str, as_of: str = "2026-02-15 00:00:
     past = landed.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
     paths = jobs.LakePaths(fresh_dir(spark, "lake-as-of"))
     jobs.raw_to_bronze(past, paths)
-    return lake.read_bronze(spark, paths.bronze).select(*BRONZE_VIEW)
+    return lake.read_bronze(spark, paths.bronze, paths.versions).select(*BRONZE_VIEW)
 
 
 def dim_city(spark: SparkSession, root: str) -> DataFrame:

@@ -169,7 +169,7 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Field paths in landed JSON objects that the declared raw schema does not know."""
-    return quality.schema_drift(responses.spread(_landed(spark, root)))
+    return quality.schema_drift(_landed(spark, root))
 
 
 # --- analytics over the fact and report ----------------------------------------

@@ -46,10 +46,6 @@ RAW_SCHEMA = T.StructType([
     ]))),
 ])
 
-RAW_SCHEMA_WITH_CORRUPT = T.StructType(
-    list(RAW_SCHEMA.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
-
 LANDED_DDL = (
     "object_key STRING, run_id BIGINT, zip_code STRING, country_code STRING, "
     "fetched_at TIMESTAMP, landed_at TIMESTAMP, http_status INT, body STRING"

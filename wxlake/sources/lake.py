@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxlake.operators.sizing import broadcast_if_small
 from wxlake.schemas import BRONZE_SCHEMA, DIM_CITY_COLUMNS, DIM_TIME_COLUMNS, FACT_COLUMNS
 
 GOLD_TABLES = {
@@ -33,9 +35,23 @@ def write_bronze(bronze: DataFrame, path: str) -> None:
     )
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """All code partitions as one table, with the declared schema (codes stay text)."""
-    return spark.read.schema(BRONZE_SCHEMA).option("basePath", path).parquet(path)
+def _read_or_empty(spark: SparkSession, schema, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def read_bronze(spark: SparkSession, path: str, versions_path: str) -> DataFrame:
+    """Bronze rows of every code's newest document, with the declared schema (codes stay text).
+
+    A code whose newest document holds no forecast has no rows, although the
+    partition of an earlier one may still be there.  Empty before the first write.
+    """
+    empty = read_versions(spark, versions_path).where("n_rows = 0").select("zip_code")
+    return _read_or_empty(spark, BRONZE_SCHEMA, path).join(broadcast_if_small(empty), "zip_code", "left_anti")
 
 
 def write_silver(silver: DataFrame, path: str) -> None:
@@ -59,18 +75,15 @@ def read_gold(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 
 def write_versions(versions: DataFrame, path: str) -> None:
-    """Store which landing object each bronze partition currently holds (one row per code)."""
-    versions.select("zip_code", "object_key", "fetched_at").write.mode("overwrite").parquet(path)
+    """Add which landing object each code now follows and how many bronze rows it gave."""
+    versions.select("zip_code", "object_key", "fetched_at", "n_rows").write.mode("append").parquet(path)
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    schema = "zip_code string, object_key string, fetched_at timestamp"
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """The newest version of every code: versions are only ever added, so none is lost in a crash."""
+    stored = _read_or_empty(spark, "zip_code string, object_key string, fetched_at timestamp, n_rows long", path)
+    newest = F.max(F.struct("fetched_at", "object_key", "n_rows")).alias("newest")
+    return stored.groupBy("zip_code").agg(newest).select("zip_code", "newest.object_key", "newest.fetched_at", "newest.n_rows")
 
 
 def newer_than_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:

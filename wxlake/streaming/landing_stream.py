@@ -206,6 +206,8 @@ def read_hourly_landings(spark: SparkSession, table: str) -> DataFrame:
 
 RUN_SCHEMA = "run_id bigint, zip string, n_objects bigint, n_good bigint, last_landed_at timestamp, bucket int"
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Runs are spread over this many table partitions.
 RUN_BUCKETS = 16
 
@@ -220,15 +222,17 @@ def stream_run_progress(
 ) -> None:
     """Live per-run progress: objects and good objects per run and code, updated as objects land.
 
-    Objects outside runs are ignored; redelivered keys are dropped within a
-    landing-time watermark; the run log is a static side of a stream-static join.
+    Objects outside runs are ignored; redelivered keys are dropped however late
+    they come, and no object is too late to count.  The keys seen so far lie on
+    disk, in Spark's RocksDB state store.  The run log is a static side of a
+    stream-static join.
     """
     pin_utc(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     events = (
         read_log(spark, log_dir, max_files_per_trigger)
         .where(F.col("run_id").isNotNull())
-        .withWatermark("landed_at", "1 day")
-        .dropDuplicatesWithinWatermark(["object_key"])
+        .dropDuplicates(["object_key"])
         .join(runs.select("run_id"), "run_id", "left_semi")
     )
     judged = events.select(
