@@ -153,7 +153,7 @@ def _same_words(own: list[bytes], source: list[bytes], k: int, starts, at, seed:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, k: int = 13, *, with_text: bool = False, seed: int = 1, chunk_chars: int = 8_000_000
+    docs: DataFrame, k: int = 13, *, with_text: bool = False, seed: int = 1, chunk_chars: int = 5_000_000
 ) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256 (and kept_text if asked for).
 
