@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it left and returns those it
 keeps, with the columns of ``documents``; the last returns encoded documents.
 ``run`` stores every stage's result as Parquet before the next one reads it.
+
+Null texts count as empty.  ``doc_id`` should tell documents apart.  Rows that
+share one (or have none) stay or go together, except that of equal texts under
+one id a single row is left; the mix takes them equally often.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm.exact_dedup import group_equal_texts
+from wxlake.llm.exact_dedup import group_equal_texts, lower_ascii
 from wxlake.llm.mixing import mix_sources
 from wxlake.llm.quality_forest import judge_documents
 from wxlake.llm.sentencepiece_codec import encode_documents
@@ -31,8 +35,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    return _only(docs, group_equal_texts(docs).where("kept"))
+    """One document of each group with equal texts.
+
+    Only where several rows share an id are their texts compared again.
+    """
+    rows = group_equal_texts(docs)
+    ids = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept"))
+    shared = _only(docs, ids.where("n > 1")).withColumn("_sha", F.sha2(lower_ascii(F.col("text")), 256))
+    chosen = rows.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept"))
+    is_kept = shared.doc_id.eqNullSafe(chosen["_id"]) & (shared["_sha"] == chosen["_kept"])
+    one_each = shared.join(chosen, is_kept, "left_semi").dropDuplicates(["doc_id", "_sha"]).select(docs.columns)
+    return _only(docs, ids.where("n = 1 and kept")).unionByName(one_each)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +55,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
     return docs.join(copies, docs.doc_id.eqNullSafe(copies["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
