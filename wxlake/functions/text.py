@@ -29,4 +29,4 @@ def well_formed_zip(c: Column) -> Column:
 
 def is_blank(c: Column) -> Column:
     """True for an empty text or one made only of white space."""
-    return F.length(strip_blanks(c)) == 0
+    return ~c.rlike(r"(?U)\S")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.operators import analytics, history, operations, quality, responses
+from wxlake.operators import analytics, history, operations, quality, responses, series
 from wxlake.plans import layers
 from wxlake.session import pin_utc
 from wxlake.sources.tables import fetch_runs, landed_responses, locations
@@ -206,6 +206,16 @@ def next_slot_per_city(spark: SparkSession, root: str) -> DataFrame:
     return analytics.next_slot_per_city(layers.fact_frame(spark, root), as_of)
 
 
+def hourly_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The current forecasts hour by hour for each city."""
+    return series.hourly_forecast(layers.fact_frame(spark, root))
+
+
+def rain_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When the current forecasts expect rain: every unbroken rainy period of a city."""
+    return series.rain_periods(layers.fact_frame(spark, root))
+
+
 def approx_distinct_cities_per_day(spark: SparkSession, root: str) -> DataFrame:
     idx = _index(spark, root)
     return analytics.approx_distinct_cities_per_day(idx.where(F.col("good")))

@@ -40,10 +40,14 @@ def _fetch(transport: Transport, run_id):
         for pdf in batches:
             rows = []
             for z, c in zip(pdf["zip_code"], pdf["country_code"]):
-                status, body = transport(z, c)
+                try:
+                    status, body = transport(z, c)
+                except OSError:  # no connection: landed as an empty response, so that the others are not asked again
+                    status, body = None, ""
                 now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 rows.append((object_key(run_id, z, uuid.uuid4().hex[:16]), run_id, z, c, now, now, status, body))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in FETCHED_DDL.split(",")])
+            answers = pd.DataFrame(rows, columns=[c.split()[0] for c in FETCHED_DDL.split(",")])
+            yield answers.astype({"run_id": "Int64", "http_status": "Int32"})
 
     return fetch
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.session import ship_package
+from wxlake.session import shared_root, ship_package
 
 # Path fields of an object key: the run folder and the postal-code folder.
 RUN_PATTERN = r"run_id=([^/]*)/"
@@ -77,22 +77,56 @@ def land_raw_responses(landed: DataFrame, landing_root: str) -> DataFrame:
     return result
 
 
-def _read_tree(root: str):
+def _children(root: str, kind: str):
+    """The folders, or the ``.json`` files with their sizes, that lie directly in each given folder."""
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
         filesystem, base = _filesystem(root)
         for pdf in batches:
-            out = []
-            for folder in pdf["folder"]:
-                selector = pafs.FileSelector(f"{base}/{folder}", recursive=True, allow_not_found=True)
-                for info in filesystem.get_file_info(selector):
-                    if info.type != pafs.FileType.File or not info.path.endswith(".json"):
-                        continue
-                    with filesystem.open_input_stream(info.path) as f:
-                        body = f.read().decode("utf-8")
-                    out.append((info.path[len(base) + 1 :], body, info.size))
-            yield pd.DataFrame(out, columns=["object_key", "body", "size_bytes"])
+            for folder in pdf["path"]:
+                found = filesystem.get_file_info(pafs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+                if kind == "files":
+                    found = [i for i in found if i.type == pafs.FileType.File and i.path.endswith(".json")]
+                else:
+                    found = [i for i in found if i.type == pafs.FileType.Directory]
+                rows = [(i.path[len(base) + 1 :], i.size or 0) for i in found]
+                yield pd.DataFrame(rows, columns=["path", "size_bytes"])
+
+    return read
+
+
+def list_landing(spark: SparkSession, landing_root: str, prefix: str = "landing/json") -> DataFrame:
+    """(object_key, size_bytes) of every ``.json`` file of the landing folder, zero-byte files included.
+
+    Run folders and the postal-code folders in them are listed by tasks of
+    their own, so a run folder with most of the objects is spread as well.
+    """
+    ship_package(spark)
+    schema = "path string, size_bytes bigint"
+    tasks = spark.sparkContext.defaultParallelism * 4
+    runs = spark.createDataFrame([(prefix,)], "path string").mapInPandas(_children(landing_root, "folders"), schema)
+    codes = runs.repartition(tasks, "path").mapInPandas(_children(landing_root, "folders"), schema)
+    files = codes.repartition(tasks, "path").mapInPandas(_children(landing_root, "files"), schema)
+    return files.withColumnRenamed("path", "object_key")
+
+
+# Bodies that a task holds at once when it reads the landing folder.
+READ_BATCH = 64
+
+
+def _read_objects(root: str):
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _filesystem(root)
+        for pdf in batches:
+            for start in range(0, len(pdf), READ_BATCH):
+                some = pdf.iloc[start : start + READ_BATCH]
+                bodies = []
+                for key in some["object_key"]:
+                    with filesystem.open_input_stream(f"{base}/{key}") as f:
+                        bodies.append(f.read().decode("utf-8"))
+                yield some.assign(body=bodies)[["object_key", "body", "size_bytes"]]
 
     return read
 
@@ -100,23 +134,12 @@ def _read_tree(root: str):
 def read_landing(spark: SparkSession, landing_root: str, prefix: str = "landing/json") -> DataFrame:
     """The landing folder read back: one row per ``.json`` file with its relative path and text.
 
-    Run folders are listed once, then each is listed and read by its own task,
-    so listing and reading spread over the cluster.  Zero-byte files are
-    included (Spark's file sources skip them).
+    Objects are dealt to tasks by their keys, not by folder, and read a few at a
+    time.  Zero-byte files are included (Spark's file sources skip them).
     """
-    from pyarrow import fs as pafs
-
-    ship_package(spark)
-    filesystem, base = _filesystem(landing_root)
-    top = f"{base}/{prefix}"
-    runs = [
-        info.path[len(base) + 1 :]
-        for info in filesystem.get_file_info(pafs.FileSelector(top, allow_not_found=True))
-        if info.type == pafs.FileType.Directory
-    ]
-    folders = spark.createDataFrame([(r,) for r in runs], "folder string")
-    folders = folders.repartition(max(1, min(len(runs), spark.sparkContext.defaultParallelism * 4)))
-    return folders.mapInPandas(_read_tree(landing_root), "object_key string, body string, size_bytes bigint")
+    tasks = spark.sparkContext.defaultParallelism * 4
+    listed = list_landing(spark, landing_root, prefix).repartition(tasks, "object_key")
+    return listed.mapInPandas(_read_objects(landing_root), "object_key string, body string, size_bytes bigint")
 
 
 def manifest_columns(object_key, size_bytes) -> list:
@@ -144,9 +167,22 @@ def manifest_from_objects(landed: DataFrame) -> DataFrame:
 
 
 def manifest_from_files(files: DataFrame, landed: DataFrame) -> DataFrame:
-    """Manifest of a landing folder listing, with landing times from the object log."""
-    listed = files.select(*manifest_columns(F.col("object_key"), F.col("size_bytes")))
-    times = landed.select("object_key", "landed_at").dropDuplicates(["object_key"])
-    joined = listed.join(times, "object_key", "left")
-    total = joined.agg(F.count(F.lit(1))).scalar()
-    return joined.withColumn("n_files", total)
+    """Manifest of a landing folder listing, checked against the object log.
+
+    ``files`` is what ``list_landing`` found.  One row per path found in either:
+    ``state`` says whether the file has the size of the logged body (``match`` or
+    ``size_differs``), or is a ``missing_file`` or ``not_logged``.  ``n_files``
+    repeats the number of files on every row.
+    """
+    shared_root(files.sparkSession)
+    files = files.select("object_key", "size_bytes").checkpoint()
+    logged_bytes = F.octet_length(F.coalesce(F.col("body"), F.lit(""))).cast("bigint")
+    log = landed.select("object_key", logged_bytes.alias("logged_bytes")).dropDuplicates(["object_key"])
+    state = (
+        F.when(F.col("size_bytes").isNull(), "missing_file")
+        .when(F.col("logged_bytes").isNull(), "not_logged")
+        .when(F.col("size_bytes") == F.col("logged_bytes"), "match")
+        .otherwise("size_differs")
+    )
+    both = files.join(log, "object_key", "full")
+    return both.select(*manifest_columns(F.col("object_key"), F.col("size_bytes")), "logged_bytes", state.alias("state"), F.lit(files.count()).alias("n_files"))

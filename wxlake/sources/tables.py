@@ -1,7 +1,7 @@
 """Input tables of the lake, read from a folder of Parquet files.
 
 ``landed_responses`` holds every delivered landing object with its metadata
-and body, ``locations`` the postal-code list the collector reads, and
+and body, ``later_responses`` the batch that landed after it, ``locations`` the postal-code list the collector reads, and
 ``fetch_runs`` the log of collection runs.  Each is ``<folder>/<name>.parquet``.
 """
 
@@ -13,6 +13,7 @@ from wxlake.schemas import FETCH_RUNS_DDL, LANDED_DDL, LOCATIONS_DDL
 
 _DDL = {
     "landed_responses": LANDED_DDL,
+    "later_responses": LANDED_DDL,
     "locations": LOCATIONS_DDL,
     "fetch_runs": FETCH_RUNS_DDL,
 }
@@ -31,6 +32,12 @@ def landed_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landed_responses")
 
 
+def later_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The next batch, without objects that the first one already delivered."""
+    known = landed_responses(spark, root).select("object_key")
+    return read_table(spark, root, "later_responses").join(known, "object_key", "left_anti")
+
+
 def locations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "locations")
 
