@@ -6,11 +6,14 @@ windows after it see one row per forecast instant of a city.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SLOT_HOURS = 3
-_PER_CITY = Window.partitionBy("city_key").orderBy("forecast_datetime")
+
+
+def _per_city() -> WindowSpec:
+    return Window.partitionBy("city_key").orderBy("forecast_datetime")
 
 
 def _hours(n: int) -> Column:
@@ -38,7 +41,7 @@ def hourly_forecast(fact: DataFrame) -> DataFrame:
     Temperature and wind speed lie on the line between the two instants.  Rain
     is a third of the volume of the three hours that the hour belongs to.
     """
-    following = F.lead(F.struct("forecast_datetime", "temperature", "wind_speed", "rain")).over(_PER_CITY)
+    following = F.lead(F.struct("forecast_datetime", "temperature", "wind_speed", "rain")).over(_per_city())
     steps = city_instants(fact).withColumn("next", following)
     adjoins = F.col("next.forecast_datetime") == F.col("forecast_datetime") + _hours(SLOT_HOURS)
     offsets = F.when(adjoins, F.sequence(F.lit(0), F.lit(SLOT_HOURS - 1))).otherwise(F.array(F.lit(0)))
@@ -65,12 +68,12 @@ def rain_periods(fact: DataFrame) -> DataFrame:
     An instant's rain fell in the three hours before it, so a period starts
     three hours before its first instant.
     """
-    before = F.lag(F.struct("forecast_datetime", "rain")).over(_PER_CITY)
+    before = F.lag(F.struct("forecast_datetime", "rain")).over(_per_city())
     steps = city_instants(fact).withColumn("before", before)
     goes_on = (F.col("before.rain") > 0) & (F.col("before.forecast_datetime") == F.col("forecast_datetime") - _hours(SLOT_HOURS))
     wet = steps.where("rain > 0").withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
     return (
-        wet.withColumn("period", F.sum("starts").over(_PER_CITY))
+        wet.withColumn("period", F.sum("starts").over(_per_city()))
         .groupBy("city_key", "period")
         .agg(
             (F.min("forecast_datetime") - _hours(SLOT_HOURS)).alias("starts_at"),
