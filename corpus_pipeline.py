@@ -40,12 +40,15 @@ def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Only where several rows share an id are their texts compared again.
     """
     rows = group_equal_texts(docs)
-    ids = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept"))
+    ids = rows.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept")).checkpoint()
+    one_row = _only(docs, ids.where("n = 1 and kept"))
+    if ids.where("n > 1").isEmpty():
+        return one_row
     shared = _only(docs, ids.where("n > 1")).withColumn("_sha", F.sha2(lower_ascii(F.col("text")), 256))
     chosen = rows.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept"))
     is_kept = shared.doc_id.eqNullSafe(chosen["_id"]) & (shared["_sha"] == chosen["_kept"])
     one_each = shared.join(chosen, is_kept, "left_semi").dropDuplicates(["doc_id", "_sha"]).select(docs.columns)
-    return _only(docs, ids.where("n = 1 and kept")).unionByName(one_each)
+    return one_row.unionByName(one_each)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
