@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from wxlake.operators import analytics
+from wxlake.operators import analytics, quality
 from wxlake.operators.responses import quarantine_rejects
 from wxlake.plans import jobs
 from wxlake.sources import lake
@@ -82,3 +82,35 @@ def test_days_without_known_cities_count_zero(spark):
     cities = spark.createDataFrame([(dt.datetime(2026, 2, 1), None), (dt.datetime(2026, 2, 2), 5)], "fetched_at timestamp, city_id long")
     found = analytics.approx_distinct_cities_per_day(cities).orderBy("fetch_date").select(F.col("approx_cities")).collect()
     assert [r[0] for r in found] == [0, 1]
+
+
+def test_unknown_fields_are_found_at_every_level_of_whole_documents(spark):
+    slots = [{"snow": {"3h": 1}, "main": 5, "wind": {"t": 1}}, None, {"main": {"q": 1}, "weather": [None, {"id": 1, "y": 2}]}, {"snow": 1}]
+    bodies = [
+        json.dumps({"x": 1, "list": slots, "city": {"pop": 1, "coord": {"alt": 1}}}),
+        '{"x": 1} {"no": 1}',
+        '{"x": 1}, {"no": 1}',
+        '{"x": 1} no}',
+        "{'no': 1}",
+        '{"x": 2, "list": 5, "city": null}',
+        "{}",
+        "",
+        None,
+    ]
+    rows = [(str(i), "1", 1, b) for i, b in enumerate(bodies)]
+    found = {r.path: r.n_objects for r in quality.schema_drift(_landed(spark, *rows, rows[0])).collect()}
+    once = ["city.pop", "city.coord.alt", "list[].snow", "list[].wind.t", "list[].main.q", "list[].weather[].y"]
+    assert found == {"x": 2, **dict.fromkeys(once, 1)}
+
+
+def test_conditions_with_several_labels_are_ambiguous(spark):
+    rows = [(1, "Rain", "light", 5), (1, "Rain", "light", 6), (1, "Rain", "heavy", 5), (2, "Clear", None, None), (None, "Fog", "fog", 5)]
+    conditions = spark.createDataFrame(rows, "weather_id long, main string, description string, city_id long")
+    found = {tuple(r) for r in quality.condition_catalog(conditions).collect()}
+    assert found == {(1, "Rain", "light", 2, 2, True), (1, "Rain", "heavy", 1, 1, True), (2, "Clear", None, 1, 0, False), (None, "Fog", "fog", 1, 1, False)}
+
+
+def test_city_names_are_compared_as_written_and_by_form(spark):
+    rows = [(1, "São"), (1, "Sa\u0303o "), (1, "SÃO"), (2, "A"), (2, "B"), (2, "b"), (3, "C"), (3, "C"), (3, None), (None, "D"), (None, "E")]
+    cities = spark.createDataFrame(rows, "city_id long, city_name string")
+    assert sorted(map(tuple, quality.city_name_variants(cities).collect())) == [(1, 3, 1), (2, 3, 2)]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.operators.sizing import broadcast_if_small
+from wxlake.session import shared_root
 
 PUBLISHED_PARAMETER_LENGTH = 15
 
@@ -168,7 +169,8 @@ def approx_distinct_cities_per_day(cities: DataFrame, rsd: float = 0.01, exact_b
     pairs, which are few by construction, so small counts carry no sketch error.
     A day whose responses name no city counts 0.  ``cities``: one row per good object with ``fetched_at`` and ``city_id``.
     """
-    dated = cities.select(F.to_date("fetched_at").alias("fetch_date"), "city_id")
+    shared_root(cities.sparkSession)
+    dated = cities.select(F.to_date("fetched_at").alias("fetch_date"), "city_id").checkpoint()  # read three times
     sketch = dated.groupBy("fetch_date").agg(F.approx_count_distinct("city_id", rsd).alias("approx"))
     small_days = sketch.where(F.col("approx") < exact_below).select("fetch_date")
     exact = (

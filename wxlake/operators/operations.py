@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.functions import lower_country, strip_blanks, well_formed_zip
+from wxlake.functions import city_key, lower_country, strip_blanks, well_formed_zip
 from wxlake.operators.sizing import broadcast_if_small
+from wxlake.session import shared_root
 
 LATE_SECONDS = 3600
 
@@ -195,8 +196,7 @@ def zip_city_map(chosen: DataFrame) -> DataFrame:
 
     ``chosen``: ``zip_code`` and the parsed ``doc`` of each code's chosen response.
     """
-    from wxlake.functions import city_key
-
+    shared_root(chosen.sparkSession)
     cities = chosen.select(
         "zip_code",
         F.col("doc.city.id").alias("city_id"),
@@ -204,7 +204,7 @@ def zip_city_map(chosen: DataFrame) -> DataFrame:
         city_key(F.col("doc.city.coord.lat"), F.col("doc.city.coord.lon"), F.col("doc.city.country")).alias(
             "city_key"
         ),
-    )
+    ).checkpoint()
     per_key = cities.where(F.col("city_key").isNotNull()).groupBy("city_key").agg(
         F.count(F.lit(1)).alias("n_zips_same_city")
     )

@@ -5,12 +5,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wxlake.functions import city_key, epoch_to_timestamp
-from wxlake.operators.sizing import broadcast_if_small
 from wxlake.schemas import RAW_SCHEMA
 from wxlake.session import ship_package
 
@@ -171,11 +170,8 @@ def condition_catalog(conditions: DataFrame) -> DataFrame:
     triples = conditions.groupBy("weather_id", "main", "description").agg(
         F.count(F.lit(1)).alias("n_elements"), F.count_distinct("city_id").alias("n_cities")
     )
-    per_id = broadcast_if_small(
-        triples.groupBy(F.col("weather_id").alias("id_seen")).agg((F.count(F.lit(1)) > 1).alias("ambiguous"))
-    )
-    joined = triples.join(per_id, F.col("weather_id").eqNullSafe(F.col("id_seen")), "left")
-    return joined.select("weather_id", "main", "description", "n_elements", "n_cities", "ambiguous")
+    ambiguous = F.count(F.lit(1)).over(Window.partitionBy("weather_id")) > 1
+    return triples.withColumn("ambiguous", ambiguous)
 
 
 @F.pandas_udf(T.StringType())
@@ -192,15 +188,10 @@ def city_name_variants(cities: DataFrame) -> DataFrame:
     row per spelling, not one per response.
     """
     ship_package(cities.sparkSession)
-    names = cities.where(F.col("city_id").isNotNull() & F.col("city_name").isNotNull()).select(
-        "city_id", "city_name"
-    ).distinct()
-    multi = names.groupBy("city_id").agg(F.count(F.lit(1)).alias("n_names")).where(F.col("n_names") > 1)
-    spelled = names.join(multi, "city_id", "left_semi")
-    forms = spelled.select("city_id", name_form(F.col("city_name")).alias("form")).groupBy("city_id").agg(
-        F.count_distinct("form").alias("n_forms")
-    )
-    return multi.join(forms, "city_id").select("city_id", "n_names", "n_forms")
+    names = cities.where(F.col("city_id").isNotNull() & F.col("city_name").isNotNull()).select("city_id", "city_name").distinct()
+    forms = names.select("city_id", name_form(F.col("city_name")).alias("form"))
+    counts = forms.groupBy("city_id").agg(F.count(F.lit(1)).alias("n_names"), F.count_distinct("form").alias("n_forms"))
+    return counts.where(F.col("n_names") > 1)
 
 
 def dim_time_gaps(dim_time: DataFrame, step_hours: int = 3) -> DataFrame:
@@ -220,8 +211,13 @@ _MAP = "map<string,string>"
 _MAP_ARRAY = "array<map<string,string>>"
 
 
-def _keys(obj_text: Column) -> Column:
-    return F.coalesce(F.map_keys(F.from_json(obj_text, _MAP)), F.array().cast("array<string>"))
+def _keys(obj: Column) -> Column:
+    """Field names of a parsed JSON object; none for a null."""
+    return F.coalesce(F.map_keys(obj), F.array().cast("array<string>"))
+
+
+def _object_keys(text: Column) -> Column:
+    return _keys(F.from_json(text, _MAP))
 
 
 def _known_children(prefix: str) -> list[str]:
@@ -240,63 +236,47 @@ def _unknown(keys: Column, prefix: str) -> Column:
     return F.transform(F.array_except(keys, known), lambda k: F.concat(F.lit(label), k))
 
 
-def _array_keys(array_text: Column) -> tuple[Column, Column]:
-    """Keys of every object in a JSON array of objects, and the objects as maps."""
-    elems = F.coalesce(F.from_json(array_text, _MAP_ARRAY), F.array().cast(_MAP_ARRAY))
-    keys = F.array_distinct(F.flatten(F.transform(elems, lambda m: F.coalesce(F.map_keys(m), F.array().cast("array<string>")))))
-    return keys, elems
+_PARTS = ("main", "clouds", "wind", "rain", "sys")
 
 
-def unknown_paths(body: Column) -> Column:
-    """The shortest field paths of a body that the declared raw schema does not have."""
-    root = F.from_json(body, _MAP)
-    city = root.getItem("city")
-    coord = F.from_json(city, _MAP).getItem("coord")
-    slot_keys, slots = _array_keys(root.getItem("list"))
+def _unknown_outside_slots(root: Column) -> Column:
+    city = root["city"]
+    coord = F.get_json_object(city, "$.coord")
+    return F.concat(_unknown(_keys(root), ""), _unknown(_object_keys(city), "city"), _unknown(_object_keys(coord), "city.coord"))
 
-    def per_slot(field: str) -> Column:
-        return F.array_distinct(
-            F.flatten(F.transform(slots, lambda s: _keys(s.getItem(field))))
-        )
 
-    weather_keys = F.array_distinct(
-        F.flatten(
-            F.transform(
-                slots,
-                lambda s: F.flatten(
-                    F.transform(
-                        F.coalesce(F.from_json(s.getItem("weather"), _MAP_ARRAY), F.array().cast(_MAP_ARRAY)),
-                        lambda w: F.coalesce(F.map_keys(w), F.array().cast("array<string>")),
-                    )
-                ),
-            )
-        )
+def _unknown_in_slots(slots: Column) -> Column:
+    """Unknown fields of all slots of a document, read once for their own fields and once for those of their parts."""
+
+    def names(objects: Column) -> Column:
+        return F.coalesce(F.array_distinct(F.flatten(F.transform(objects, _keys))), F.array().cast("array<string>"))
+
+    parts = F.from_json(slots, f"array<struct<weather:{_MAP_ARRAY},{','.join(f'{name}:{_MAP}' for name in _PARTS)}>>")
+    keys = F.transform(
+        F.array(parts),
+        lambda p: F.concat(
+            _unknown(names(F.flatten(F.filter(p["weather"], lambda w: w.isNotNull()))), "list[].weather[]"),
+            *(_unknown(names(p[name]), f"list[].{name}") for name in _PARTS),
+        ),
     )
-    found = [
-        _unknown(F.coalesce(F.map_keys(root), F.array().cast("array<string>")), ""),
-        _unknown(_keys(city), "city"),
-        _unknown(_keys(coord), "city.coord"),
-        _unknown(slot_keys, "list[]"),
-        _unknown(per_slot("main"), "list[].main"),
-        _unknown(weather_keys, "list[].weather[]"),
-        _unknown(per_slot("clouds"), "list[].clouds"),
-        _unknown(per_slot("wind"), "list[].wind"),
-        _unknown(per_slot("rain"), "list[].rain"),
-        _unknown(per_slot("sys"), "list[].sys"),
-    ]
-    return F.array_distinct(F.concat(*found))
+    return F.concat(_unknown(names(F.from_json(slots, _MAP_ARRAY)), "list[]"), F.coalesce(keys[0], F.array().cast("array<string>")))
 
 
 def schema_drift(landed: DataFrame) -> DataFrame:
     """Field paths that landed JSON objects carry and the declared raw schema lacks.
 
-    Only bodies that are one JSON object count (type errors allowed).  Paths
-    are gathered per object with higher-order functions in one projection (no
-    per-row Python, and the body parsed once as a map), then counted per path
-    over distinct objects, so repeated deliveries count once.
+    Only bodies that are exactly one JSON object count (type errors allowed).
+    A body is parsed once, into the texts of its fields; its slots are then read
+    as a whole, never one by one.  Paths are counted over distinct objects, so
+    repeated deliveries count once.
     """
     trimmed = F.btrim(F.col("body"), F.lit(" \t\n\r"))
-    valid = trimmed.startswith("{") & trimmed.endswith("}") & F.from_json(F.col("body"), _MAP).isNotNull()
-    paths = F.when(valid, unknown_paths(F.col("body")))
-    per_object = landed.select("object_key", F.explode(paths).alias("path"))
-    return per_object.groupBy("path").agg(F.count_distinct("object_key").alias("n_objects"))
+    one_object = trimmed.startswith("{") & trimmed.endswith("}")
+    # Read as a list, so that a second document or text after the first shows.
+    documents = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _MAP_ARRAY, {"allowSingleQuotes": "false"})
+    # The outer explodes keep Spark from adding filters that would parse the texts again.
+    parsed = landed.where(one_object).select("object_key", F.explode_outer(F.array(documents)).alias("documents"))
+    roots = parsed.where(F.size("documents") == 1).select("object_key", F.col("documents")[0].alias("root"))
+    paths = F.concat(_unknown_outside_slots(F.col("root")), _unknown_in_slots(F.col("root")["list"]))
+    found = roots.select("object_key", F.explode_outer(F.array_distinct(paths)).alias("path")).where(F.col("path").isNotNull())
+    return found.groupBy("path").agg(F.count_distinct("object_key").alias("n_objects"))
