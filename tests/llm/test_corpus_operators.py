@@ -173,6 +173,15 @@ def test_license_notices(spark):
     assert [r.labels for r in found] == ["", "cc-by", "mit", "", "reserved", "apache-2.0"]
 
 
+def test_wrapped_license_notices(spark):
+    mit = "/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files (the "
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy"
+    short = "w " * 61 + "\nReleased under\nthe MIT\nLicense"
+    apart = "Licensed under the Apache\nLicense, Version 2.0\n" + "and so on\n" * 4 + "Written at MIT"
+    rows = spark.createDataFrame(list(enumerate([mit, mpl, short, apart])), "doc_id long, text string")
+    assert [r.labels for r in sorted(license_scan.label_licenses(rows).collect())] == ["mit", "mpl-2.0", "mit", "apache-2.0"]
+
+
 def test_personal_data(spark):
     keys = [f'{i} é account no: "AB-{i}77-{i}xyz" here' for i in range(5)]
     hexed = [f'account no: "{hashlib.md5(str(i).encode()).hexdigest()}"' for i in range(9)]

@@ -8,8 +8,10 @@ without any are passed over.  For the others, the number of words in the block
 and the place of the first shared word bound what they can still share, and
 only what passes is compared in full.
 
-Blocks are lines.  A longer line than ``BLOCK`` words is cut into blocks that
-overlap by half, so that every passage of half a block lies whole in one.
+Notices are often wrapped, so every run of words in the whole text that is twice
+as long as a template is a block for it, wherever lines end.  So is every line,
+for notices with more words put in.  A longer line than ``BLOCK`` words is cut
+into blocks that overlap by half.
 Fixed phrases are found as well, wherever their words stand side by side.
 """
 
@@ -57,42 +59,60 @@ class NoticeFinder:
     """Templates indexed by the words of their prefixes, given how often each word occurs."""
 
     def __init__(self, frequency: dict[bytes, int], share: float):
-        self.templates, self.prefixes = [], {}
+        self.templates, self.prefixes = [], {}  # label, words, how many are needed, length of a run
         for label, wording in TEMPLATES:
             words = sorted(set(words_of(wording.encode())), key=lambda w: (frequency.get(w, 0), w))
             needed = math.ceil(share * len(words) - 1e-9)
             for place, word in enumerate(words[: len(words) - needed + 1]):
                 self.prefixes.setdefault(word, []).append((len(self.templates), place))
-            self.templates.append((label, words, needed))
+            self.templates.append((label, words, needed, 2 * len(words_of(wording.encode()))))
 
-    def match(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Labels of the templates that the block contains, with the share of their words."""
+    def match(self, block: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The templates that the block contains, with the number of their words in it."""
         held = set(block)
         first: dict[int, int] = {}
         for word in held & self.prefixes.keys():
             for template, place in self.prefixes[word]:
                 first[template] = min(place, first.get(template, place))
         for template, place in first.items():
-            label, words, needed = self.templates[template]
+            _, words, needed, _ = self.templates[template]
             if len(held) < needed or len(words) - place < needed:
                 continue
             shared = sum(w in held for w in words[place:])
             if shared >= needed:
-                yield label, shared / len(words)
+                yield template, shared
 
     def scan(self, text: bytes, words: list[bytes]) -> tuple[set[str], float]:
-        labels, score = set(), 0.0
-        if self.prefixes.keys().isdisjoint(words):
-            return labels, score
+        """Labels of all templates that a block of the text contains, and the largest share of their words."""
+        possible = [template for template, _ in self.match(words)]  # a block holds no word that the text does not
+        if not possible:
+            return set(), 0.0
+        found = [(template, most_together(words, set(self.templates[template][1]), self.templates[template][3])) for template in possible]
         for line in text.split(b"\n"):
             line = words_of(line)
             if self.prefixes.keys().isdisjoint(line):
                 continue
             for start in range(0, max(1, len(line) - BLOCK // 2), BLOCK // 2):
-                for label, share in self.match(line[start : start + BLOCK]):
-                    labels.add(label)
-                    score = max(score, share)
-        return labels, score
+                found += self.match(line[start : start + BLOCK])
+        matches = [(self.templates[t][0], shared / len(self.templates[t][1])) for t, shared in found if shared >= self.templates[t][2]]
+        return {label for label, _ in matches}, max((share for _, share in matches), default=0.0)
+
+
+def most_together(words: list[bytes], sought: set[bytes], length: int) -> int:
+    """The most different words of ``sought`` in any run of ``length`` words."""
+    places = [(at, word) for at, word in enumerate(words) if word in sought]
+    near: Counter[bytes] = Counter()
+    most = first = 0
+    for at, word in places:
+        near[word] += 1
+        while places[first][0] <= at - length:
+            gone = places[first][1]
+            near[gone] -= 1
+            if not near[gone]:
+                del near[gone]
+            first += 1
+        most = max(most, len(near))
+    return most
 
 
 def find_phrases(words: list[bytes]) -> Iterator[tuple[str, int]]:
