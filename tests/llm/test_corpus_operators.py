@@ -153,6 +153,12 @@ def test_page_text():
     assert main_text("") == main_text("<p") == main_text("<nav><p>Only a menu</nav>") == ""
 
 
+def test_attribute_values_do_not_hide_page_text():
+    page = """<div style="overflow:hidden" data-x='id=menu'><p>See <a href="/the-hidden-valley">the valley</a> and <a href=/a?id=ad>its river</a>, both of them near.</p>
+    <p hidden>Not shown to any reader.</p><p aria-hidden=true>Nor is this line.</p><p aria-hidden="false">But this line is.</p></div>"""
+    assert main_text(page) == "See the valley and its river, both of them near.\n\nBut this line is."
+
+
 def test_tokens_survive_the_files(spark, docs, texts, tmp_path):
     token_files.write_tokens(docs, str(tmp_path / "ids"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -27,7 +27,7 @@ _MARKUP = re.compile(
     |<[!?/][^>]*+(?:>|\Z)""",
     re.VERBOSE,
 )
-_NAMES = re.compile(r"""(?is)\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?""")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -62,16 +62,14 @@ class Element:
 def _is_left_out(tag: str, attributes: str) -> bool:
     if tag in _LEFT_OUT:
         return True
-    if tag in ("body", "html", "article", "main") and "comment" not in attributes.lower():
+    values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}  # the first of a name holds
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    if tag in ("body", "html", "article", "main") and "comment" not in names.lower():
         return False
-    for name, value in _NAMES.findall(attributes):
-        value = value.strip("\"'")
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value.lower() == "true"):
-            return True
-        words = re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()
-        if not _NOT_ARTICLE.isdisjoint(re.findall(r"[a-z]+", words)):
-            return True
-    return False
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true":
+        return True
+    words = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
+    return not _NOT_ARTICLE.isdisjoint(re.findall(r"[a-z]+", words))
 
 
 def _parse(page: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
