@@ -159,6 +159,16 @@ def test_attribute_values_do_not_hide_page_text():
     assert main_text(page) == "See the valley and its river, both of them near.\n\nBut this line is."
 
 
+def test_names_do_not_leave_out_the_article():
+    story = '<h2 class="section-header">Part one</h2><p>The river rose, and by noon it had reached the lower road.</p>'
+    read = "Part one\n\nThe river rose, and by noon it had reached the lower road."
+    more = '<div class="sidebar-left"><p>Other pages, such as this one, to read.</p></div><div id="comments"><article class="comment-body"><p>Well, yes, I saw it, too, and so did we all, over here.</p></article></div>'
+    for name in ("content no-sidebar", "has-sidebar", "widget"):
+        assert main_text(f'<div class="{name}"><article>{story}</article></div>{more}') == read
+        assert main_text(f'<div class="{name}">{story}<p>Nobody, it seems, was there to see it, or to tell.</p></div>{more}') == read + "\n\nNobody, it seems, was there to see it, or to tell."
+    assert main_text('<div class="ad">Buy a boat now, before the river rises again.</div><article><p>It rained.</p></article>{more}') == "It rained."
+
+
 def test_tokens_survive_the_files(spark, docs, texts, tmp_path):
     token_files.write_tokens(docs, str(tmp_path / "ids"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

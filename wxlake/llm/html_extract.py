@@ -5,7 +5,8 @@ the elements around it, less with each step up.  The points of an element are
 cut by the share of its text that is links.  The element with the most points
 holds the article; if it lies in an ``article`` or ``main`` element, that one is
 taken, and siblings that score well or read like text stay too.  Menus, adverts,
-forms and the like are left out by tag, role, class or id before scoring.
+forms and the like are left out by tag, role, class or id before scoring, but no
+class, id or role leaves out the article itself.
 """
 
 from __future__ import annotations
@@ -34,13 +35,19 @@ _BLOCKS = frozenset(
     "head header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 _LEFT_OUT = frozenset("head nav menu header footer aside form button dialog object video audio canvas".split())
-# Words in a class, an id or a role that mark what is not part of an article.
-_NOT_ARTICLE = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup "
-    "promo promotion recommended related replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe "
-    "subscription toolbar widget".split()
+# Names (in a class, an id or a role) of what is added to a page, and of parts of its layout.
+_ADDED = frozenset(
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus gdpr newsletter "
+    "replies reply signup sponsor sponsored subscribe subscription".split()
 )
+_LAYOUT = frozenset(
+    "alert banner complementary contentinfo footer header masthead menu modal nav navbar navigation notice notices popup promo promotion "
+    "recommended related search share sharing sidebar skip social toolbar widget".split()
+)
+# Words that may stand beside those in a name; ``section-header`` and ``no-sidebar`` mean something else.
+_AROUND = frozenset("container global site wrap wrapper".split())
+_BESIDE = _AROUND | frozenset("area bar block body bottom box button buttons left link links list main placeholder posts primary right secondary slot top unit".split())
+_DISCUSSION = frozenset("comment comments replies reply".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
@@ -50,6 +57,7 @@ class Element:
     parent: Element | None
     left_out: bool = False
     in_link: bool = False
+    marks: frozenset[str] = frozenset()
     points: float = 0.0
     length: int = 0
     linked: int = 0
@@ -59,17 +67,32 @@ class Element:
         return self.points * (1 - self.linked / max(self.length, 1))
 
 
-def _is_left_out(tag: str, attributes: str) -> bool:
-    if tag in _LEFT_OUT:
-        return True
-    values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}  # the first of a name holds
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    if tag in ("body", "html", "article", "main") and "comment" not in names.lower():
+def _attributes(text: str) -> dict[str, str]:
+    """Values by name in lower case; the first of a name holds."""
+    return {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _is_left_out(tag: str, values: dict[str, str]) -> bool:
+    if tag in ("body", "html", "article", "main"):
         return False
-    if "hidden" in values or values.get("aria-hidden", "").lower() == "true":
-        return True
-    words = re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()
-    return not _NOT_ARTICLE.isdisjoint(re.findall(r"[a-z]+", words))
+    return tag in _LEFT_OUT or "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+
+
+def _marks(tag: str, values: dict[str, str]) -> frozenset[str]:
+    """Words by which a whole class, id or role says that the element is no part of an article."""
+    found: set[str] = set()
+    if tag in ("body", "html"):
+        return frozenset()
+    for name in " ".join(values.get(kind, "") for kind in ("class", "id", "role")).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+        marks = words & (_ADDED | _LAYOUT)
+        if words - marks <= (_AROUND if "header" in marks else _BESIDE):
+            found |= marks
+    if tag in ("article", "main"):
+        found &= _DISCUSSION
+    elif tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+        found.discard("header")
+    return frozenset(found)
 
 
 def _parse(page: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
@@ -113,7 +136,8 @@ def _parse(page: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
         if tag in _VOID:
             continue
         above = stack[-1]
-        element = Element(tag, above, above.left_out or _is_left_out(tag, markup[4] or ""), above.in_link or tag == "a")
+        values = _attributes(markup[4]) if markup[4] else {}
+        element = Element(tag, above, above.left_out or _is_left_out(tag, values), above.in_link or tag == "a", _marks(tag, values) if values else frozenset())
         above.children.append(element)
         elements.append(element)
         if not (markup[4] or "").endswith("/") or tag in _BLOCKS:
@@ -123,23 +147,66 @@ def _parse(page: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
     return elements, pieces
 
 
+def _holder(element: Element) -> Element:
+    """The block element around a piece of text."""
+    while element.parent and element.tag not in _BLOCKS:
+        element = element.parent
+    return element
+
+
+def _points(text: str) -> float:
+    """What a paragraph earns; short lines earn nothing."""
+    return 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else 0.0
+
+
+def _leave_out_marked(elements: list[Element], blocks: dict[int, list[tuple[Element, str]]]) -> None:
+    """Leaves out marked elements, except those that hold the article.
+
+    Those are the elements around the longest ``article`` or ``main``.  On pages
+    without one, a part of the layout stays if it has most of the points of all
+    paragraphs but the additions', and an addition if there is no other text.
+    """
+    texts = [(_holder(parts[0][0]), " ".join("".join(t for _, t in parts).split())) for parts in blocks.values()]
+    for names, weigh, most in ((_ADDED, len, 1.0), (_LAYOUT, _points, 0.5)):
+        if not any(e.marks & names for e in elements):
+            continue
+        length, weight = Counter(), Counter()
+        for holder, text in texts:
+            if not holder.left_out:
+                length[id(holder)] += len(text)
+                weight[id(holder)] += weigh(text)
+        for element in reversed(elements[1:]):
+            length[id(element.parent)] += length[id(element)]
+            weight[id(element.parent)] += weight[id(element)]
+        around = max((e for e in elements if e.tag in ("article", "main") and not e.marks and not e.left_out), key=lambda e: length[id(e)], default=None)
+        if around and length[id(around)]:
+            spared = set()
+            while around:
+                spared.add(id(around))
+                around = around.parent
+        else:
+            enough = most * weight[id(elements[0])]
+            spared = {id(e) for e in elements if weight[id(e)] >= enough > 0}
+        for element in elements[1:]:  # parents come first
+            element.left_out |= element.parent.left_out or (bool(element.marks & names) and id(element) not in spared)
+
+
 def main_text(page: str) -> str:
     """The article of a page: blocks with single spaces, joined by an empty line."""
     elements, pieces = _parse(page)
     blocks: dict[int, list[tuple[Element, str]]] = {}
     for element, block, text in pieces:
         blocks.setdefault(block, []).append((element, unescape(text)))
+    _leave_out_marked(elements, blocks)
+    blocks = {block: left for block, parts in blocks.items() if (left := [p for p in parts if not p[0].left_out])}
     for parts in blocks.values():
         text = " ".join("".join(t for _, t in parts).split())
         for element, piece in parts:
             n = len(piece.strip())
             element.length += n
             element.linked += n * element.in_link
-        if len(text) >= 25:
-            holder = parts[0][0]
-            while holder.parent and holder.tag not in _BLOCKS:
-                holder = holder.parent
-            points, part = 1 + text.count(",") + min(len(text) / 100, 3), 1.0
+        if points := _points(text):
+            holder, part = _holder(parts[0][0]), 1.0
             above = holder.parent if holder.tag in ("p", "pre", "li", "blockquote") and holder.parent else holder
             for _ in range(4):
                 above.points += points * part
