@@ -169,6 +169,15 @@ def test_names_do_not_leave_out_the_article():
     assert main_text('<div class="ad">Buy a boat now, before the river rises again.</div><article><p>It rained.</p></article>{more}') == "It rained."
 
 
+def test_text_beside_the_longest_part_stays():
+    page = """<body><div><p>A short introduction.</p></div><div><p>The river rose, and by noon, after rain, it had reached the lower road.</p><p>Nobody, it seems, was there to see it.</p></div>
+    <h4>Levels</h4><table><tr><td>Noon<td>3 m</table><dl><dt>Low<dd>1 m</dl>Read <a href="/x">more</a> on this river and on others.<section>The end.</section><div><a href="/a">Older</a> <a href="/b">Newer</a></div></body>"""
+    assert main_text(page).split("\n\n") == [
+        "A short introduction.", "The river rose, and by noon, after rain, it had reached the lower road.", "Nobody, it seems, was there to see it.",
+        "Levels", "Noon 3 m", "Low", "1 m", "Read more on this river and on others.", "The end.",
+    ]
+
+
 def test_tokens_survive_the_files(spark, docs, texts, tmp_path):
     token_files.write_tokens(docs, str(tmp_path / "ids"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

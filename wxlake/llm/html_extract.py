@@ -4,9 +4,9 @@ Every paragraph earns points for its length and its commas and passes them to
 the elements around it, less with each step up.  The points of an element are
 cut by the share of its text that is links.  The element with the most points
 holds the article; if it lies in an ``article`` or ``main`` element, that one is
-taken, and siblings that score well or read like text stay too.  Menus, adverts,
-forms and the like are left out by tag, role, class or id before scoring, but no
-class, id or role leaves out the article itself.
+taken.  Otherwise all text beside it stays too, unless much of it is links.
+Menus, adverts, forms and the like are left out by tag, role, class or id before
+scoring, but no class, id or role leaves out the article itself.
 """
 
 from __future__ import annotations
@@ -228,17 +228,20 @@ def main_text(page: str) -> str:
         if above.tag in ("article", "main"):
             best = above
             break
-    kept = {id(best)}
+    kept, beside = {id(best)}, set()
     if best.parent and best.tag not in ("article", "main"):
         for other in best.parent.children:
-            links = other.linked / max(other.length, 1)
-            prose = other.tag in ("p", "h1", "h2", "h3", "blockquote", "pre", "ul", "ol") and links < 0.25
-            if other.length and (prose or other.score() >= max(5, best.score() / 5)):
+            if other.tag in _BLOCKS and other.length and (other.linked < 0.25 * other.length or other.score() >= max(5, best.score() / 5)):
                 kept.add(id(other))
+        for block, parts in blocks.items():  # text that stands in no element of its own
+            if _holder(parts[0][0]) is best.parent:
+                lengths = [(len(piece.strip()), element.in_link) for element, piece in parts]
+                if sum(n for n, in_link in lengths if in_link) < 0.25 * sum(n for n, _ in lengths):
+                    beside.add(block)
     for element in elements:  # parents come first
         if element.parent and id(element.parent) in kept:
             kept.add(id(element))
-    found = (" ".join("".join(t for e, t in parts if id(e) in kept).split()) for parts in blocks.values())
+    found = (" ".join("".join(t for e, t in parts if block in beside or id(e) in kept).split()) for block, parts in blocks.items())
     return "\n\n".join(text for text in found if text)
 
 
