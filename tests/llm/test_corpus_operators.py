@@ -221,6 +221,15 @@ def test_personal_data(spark):
     assert all(r.spans == "key:13:45" for r in found[7:16])
 
 
+def test_words_without_a_sign_announce_identifiers(spark):
+    # Keys and account numbers are made up for the test.
+    known = [f"my account number {hashlib.md5(str(i).encode()).hexdigest()} is in {hashlib.md5(str(-i).encode()).hexdigest()}" for i in range(1, 10)]
+    texts = ["Use account number AB-1777-1xyz today", "made in plant-20 or in room-1234", *known, "in the end, in time, in part, in use, " * 5]
+    found = sorted(find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert [r.spans for r in found[:2]] == ["identifier:19:31", ""]
+    assert all(r.spans.count("key:") == 2 for r in found[2:11])
+
+
 @pytest.mark.parametrize(
     "operator",
     [remove_repeated_passages, encode_documents, mixing.mix_sources, simhash.group_near_duplicates, group_equal_texts, license_scan.label_licenses, find_personal_data],

@@ -7,7 +7,9 @@ bootstrapped: known identifiers are seeds, and the words before them are lexical
 patterns.  Patterns and the identifiers they introduce form a graph.  A pattern
 is trusted as far as its identifiers are, an identifier as far as its best
 pattern, and a few rounds over the graph spread that trust.  Whatever a trusted
-pattern introduces is reported.
+pattern introduces is reported.  Words like ``the`` may stand before anything, so
+words without a sign such as a colon are patterns only if identifiers usually
+follow them.
 
 Everything here is DataFrame functions.
 """
@@ -74,22 +76,51 @@ def _spans(text: Column, pattern: str, possible: Column) -> Column:
 
 
 def _announced_by(before: Column) -> Column:
-    """The word and the sign that announce an identifier, as in ``account no: ``; null if there are none.
+    """What may announce an identifier: the word and the sign before it, as in ``account no: ``.
 
-    A word without a sign announces nothing: ``the`` may stand before anything.
+    Without a sign, these are the last word, the last two and the last three.
     """
-    found = F.regexp_extract(F.lower(before), r"([^\s0-9]{2,}[ \t]*[:=#][ \t]*[\"'(]?)$", 1)
-    return F.when(F.length(found) > 0, found)
+    signed = F.regexp_extract(F.lower(before), r"([^\s0-9]{2,}[ \t]*[:=#][ \t]*[\"'(]?)$", 1)
+    words = F.split(F.regexp_extract(F.lower(before), r"((?:\S+\s+){0,2}\S*[^\W\d_]\S*)\s+[\"'(]?$", 1), r"\s+")
+    runs = F.array(*(F.when(F.size(words) >= n, F.array_join(F.slice(words, -n, n), " ")) for n in (1, 2, 3)))
+    return F.when(F.length(signed) > 0, F.array(signed)).otherwise(F.filter(runs, lambda run: F.length(run) > 0))
 
 
-def _trusted_patterns(seen: DataFrame, rounds: int, trust: float, support: int) -> DataFrame:
-    """Patterns whose identifiers are trusted on average, of ``support`` different ones or more.
+def _usual_patterns(seen: DataFrame, docs: DataFrame, trust: float, support: int) -> DataFrame:
+    """(pattern): those before ``support`` different identifiers or more.
+
+    Patterns without a sign also need an identifier after the share ``trust`` of
+    all places where their words stand in the texts.
+    """
+    frequent = (
+        seen.groupBy("pattern", "value")
+        .count()
+        .groupBy("pattern")
+        .agg(F.count("*").alias("n_values"), F.sum("count").alias("introduces"))
+        .where(F.col("n_values") >= support)
+        .select("pattern", "introduces", F.col("pattern").rlike(r"[:=#][ \t]*[\"'(]?$").alias("signed"))
+        .checkpoint()
+    )
+    bare = frequent.where("not signed")
+    if bare.isEmpty():
+        return frequent.select("pattern")
+    words = docs.select(F.split(F.lower("text"), r"\s+").alias("a"))
+    rest = [F.slice("a", n, F.greatest(F.size("a"), F.lit(0))).alias(name) for n, name in ((2, "b"), (3, "c"))]
+    places = words.select(F.explode(F.arrays_zip("a", *rest)).alias("w")).select("w.*")
+    pair = F.concat("a", F.lit(" "), "b")
+    runs = places.select(F.explode(F.array("a", pair, F.concat(pair, F.lit(" "), "c"))).alias("pattern"))
+    stands = runs.join(F.broadcast(bare.select("pattern")), "pattern").groupBy("pattern").agg(F.count("*").alias("stands"))
+    usual = bare.join(stands, "pattern").where(F.col("introduces") >= trust * F.col("stands"))
+    return frequent.where("signed").select("pattern").unionByName(usual.select("pattern"))
+
+
+def _trusted_patterns(seen: DataFrame, usual: DataFrame, rounds: int, trust: float) -> DataFrame:
+    """Those of the ``usual`` patterns whose identifiers are trusted on average.
 
     ``seen`` has (pattern, value, seed).
     """
     edges = seen.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-    frequent = edges.groupBy("pattern").count().where(F.col("count") >= support).select("pattern")
-    edges = edges.join(frequent, "pattern").checkpoint()
+    edges = edges.join(usual, "pattern").checkpoint()
     values = edges.groupBy("value").agg(F.max("seed").alias("trusted"))
     for _ in range(rounds):
         patterns = edges.join(values, "value").groupBy("pattern").agg(F.avg("trusted").alias("score"))
@@ -112,7 +143,8 @@ def find_personal_data(docs: DataFrame, *, rounds: int = 3, trust: float = 0.5,
     check is dropped.  Kinds ``key`` and ``identifier`` are added where they
     overlap none of those: keys by their form, identifiers because a pattern
     with at least ``support`` different values and mean trust of ``trust``
-    introduces them.  Null texts count as empty; null ids and repeated rows stay;
+    introduces them; if it has no sign, it must also stand before identifiers in
+    that share of its places.  Null texts count as empty; null ids and repeated rows stay;
     other columns are ignored.
     """
     shared_root(docs.sparkSession)
@@ -137,14 +169,16 @@ def find_personal_data(docs: DataFrame, *, rounds: int = 3, trust: float = 0.5,
     apart = F.filter("other", lambda s: ~F.exists(base, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
     with_id = found.where(F.size("other") > 0).select("row", F.explode(apart).alias("s"))
     others = with_id.select(
-        "row", F.col("s.start").alias("start"), F.col("s.stop").alias("stop"), "s.value", _announced_by(F.col("s.before")).alias("pattern"), F.col("s.value").rlike(_KEY).alias("seed")
+        "row", F.col("s.start").alias("start"), F.col("s.stop").alias("stop"), "s.value", _announced_by(F.col("s.before")).alias("patterns"), F.col("s.value").rlike(_KEY).alias("seed")
     ).checkpoint()
-    seeds = found.select(F.explode(F.concat(*KINDS[:4])).alias("s")).select(_announced_by(F.col("s.before")).alias("pattern"), "s.value", F.lit(True).alias("seed"))
-    seen = others.select("pattern", "value", "seed").unionByName(seeds).where("pattern is not null")
-    trusted = _trusted_patterns(seen, rounds, trust, support).withColumn("announced", F.lit(True))
+    seeds = found.select(F.explode(F.concat(*KINDS[:4])).alias("s")).select(_announced_by(F.col("s.before")).alias("patterns"), "s.value", F.lit(True).alias("seed"))
+    seen = others.select("patterns", "value", "seed").unionByName(seeds).select(F.explode("patterns").alias("pattern"), "value", "seed").checkpoint()
+    trusted = _trusted_patterns(seen, _usual_patterns(seen, docs, trust, support), rounds, trust)
+    announced = others.where("not seed").select("row", "start", "stop", "seed", F.explode("patterns").alias("pattern")).join(trusted, "pattern", "left_semi")
     added = (
-        others.join(trusted, "pattern", "left")
-        .where("seed or announced")
+        others.where("seed")
+        .select("row", "start", "stop", "seed")
+        .unionByName(announced.select("row", "start", "stop", "seed").distinct())
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", F.when(F.col("seed"), 5).otherwise(6).alias("kind"), "stop")).alias("added"))
     )
