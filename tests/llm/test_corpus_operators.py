@@ -94,6 +94,12 @@ def test_forest_rejects_unusual_documents_only(spark, data_dir):
     assert np.mean(bad) <= 0.3
 
 
+def test_bad_ratings_do_not_loosen_the_limit(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    every, good = (quality_forest.fit_forest(docs, some).shortest for some in (labels, labels.where("quality = 1")))
+    assert every == good
+
+
 def test_mix_meets_targets(docs, texts):
     rows = mixing.mix_sources(docs, rows_per_lot=7).collect()
     again = mixing.mix_sources(docs, rows_per_lot=7).collect()

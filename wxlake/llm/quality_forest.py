@@ -156,8 +156,7 @@ def fit_forest(
     """A forest over at most ``max_labelled`` rated documents, chosen by a seeded hash of their ids.
 
     Half of the good ones grow the trees.  The other half set the shortest
-    allowed path, so that the share ``spared`` of them stays; the limit then moves
-    half way towards the bad documents below it, which spares more good ones.
+    allowed path, so that the share ``spared`` of them stays.
     None if there are not enough rated good documents (20).
     """
     rated = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
@@ -168,17 +167,12 @@ def fit_forest(
         return None
     table = np.array(rows, np.int64)
     table = table[~base_failed(table[:, 2:])]
-    good, bad = (features(table[table[:, 1] == q][:, 2:]) for q in (1, 0))
+    good = features(table[table[:, 1] == 1][:, 2:])
     if len(good) < 20:
         return None
     forest = IsolationForest.grow(good[::2], trees, sample, seed)
     held_out = np.sort(forest.paths(good[1::2]))
-    limit = held_out[int((1 - spared) * len(held_out))]
-    below = forest.paths(bad) if len(bad) else np.zeros(0)
-    below = below[below < limit]
-    if len(below):  # half way to the nearest bad documents
-        limit = (limit + np.quantile(below, 0.95)) / 2
-    forest.shortest = float(limit)
+    forest.shortest = float(held_out[int((1 - spared) * len(held_out))])
     return forest
 
 
