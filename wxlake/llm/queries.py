@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wxlake.llm.exact_dedup import group_equal_texts
+from wxlake.llm import merkle
+from wxlake.llm.exact_dedup import group_equal_texts, lower_ascii
 from wxlake.llm.html_extract import extract_main_text
 from wxlake.llm.license_scan import label_licenses
 from wxlake.llm.mixing import mix_sources
+from wxlake.llm.packing import pack_documents
 from wxlake.llm.personal_data import find_personal_data
+from wxlake.llm.phrases import collocations
 from wxlake.llm.quality_forest import judge_documents
 from wxlake.llm.sentencepiece_codec import encode_documents
 from wxlake.llm.simhash import group_near_duplicates
@@ -71,3 +75,29 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document."""
     return find_personal_data(_documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2,048 tokens."""
+    return pack_documents(_documents(spark, folder))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, and whether it notices that some texts were changed.
+
+    About one document in five is tampered with: its A-Z become lower case.  Its new
+    digest, folded with the original siblings, then leads to another root.
+    """
+    text, is_changed = F.col("text"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(text.isNotNull() & is_changed, merkle.digest(*fields, lower_ascii(text)))
+    leaves = _documents(spark, folder).select("doc_id", "source", merkle.digest(*fields, text).alias("leaf"), changed.alias("changed"))
+    manifest = merkle.build_manifest(leaves, "source", "doc_id")
+    found = manifest.rows.withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("proof")))
+    root = F.lit(manifest.root)
+    return found.select("doc_id", "leaf", "subroot", root.alias("root"), merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == root).alias("verified"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of every language."""
+    return collocations(_documents(spark, folder))
