@@ -4,18 +4,20 @@ Phrases are counted in two passes over shards of the texts.  A phrase that
 occurs ``min_count`` times in all must reach its proportional share of that in at
 least one shard, so the first pass mines every shard completely at that lower
 support, from single words to longer phrases.  What is frequent in any shard is a
-candidate.  The second pass counts all candidates in all shards, which gives exact
-totals.
+candidate, unless its counts there and the most that the other shards can hold
+unseen stay below ``min_count`` together.  The second pass counts all candidates in
+all shards, which gives exact totals.
 
 Candidates are passed on as a bitmap over phrase hashes whose size doesn't depend
 on the data.  It can let rare phrases through, never lose a frequent one; totals
-are taken over the phrases' own words.  A shard is as large as a task can hold:
-``min_count`` should exceed the number of shards, or the first pass spares little
-work (results stay exact).
+are taken over the phrases' own words.  A shard is as large as a task can hold.
+With more shards than ``min_count`` the first pass moves the hashes of all
+phrases between executors, in proportion to the text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -114,7 +116,7 @@ def _shards(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[b
         yield texts, langs
 
 
-def _reach(support: float, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _reach(support: int, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return counts >= support
 
 
@@ -145,14 +147,25 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sha
     rows = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).where("text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.coalesce(1 + total // shard_bytes)
+    most = 2 * shard_bytes  # so that a task that reads a little more than others has no small second shard
+
+    def support(texts: list[bytes]) -> int:
+        return max(1, math.ceil(min_count * sum(map(len, texts)) / total * (1 - 1e-9)))
+
+    def overlook(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, _ in _shards(parts, most):
+            yield pa.record_batch([pa.array([support(texts) - 1])], ["n"])
 
     def mine(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, langs in _shards(parts, shard_bytes):
-            share = min_count * sum(map(len, texts)) / total * (1 - 1e-9)
-            for hashes, *_ in count_phrases(texts, langs, longest, partial(_reach, share), with_text=False):
-                yield pa.record_batch([pa.array(hashes.view(np.int64))], ["hash"])
+        for texts, langs in _shards(parts, most):
+            least = support(texts)
+            for hashes, counts, *_ in count_phrases(texts, langs, longest, partial(_reach, least), with_text=False):
+                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts - least + 1)], ["hash", "n"])
 
-    candidates = spark.sparkContext.broadcast(_bitmap(rows.mapInArrow(mine, "hash long")))
+    # The most that a phrase can occur in all shards without being found in any.
+    unseen = rows.mapInArrow(overlook, "n long").agg(F.sum("n")).first()[0] or 0
+    mined = rows.mapInArrow(mine, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    candidates = spark.sparkContext.broadcast(_bitmap(mined.where(F.col("n") + unseen >= min_count).select("hash")))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(candidates.value, np.uint8)
@@ -161,7 +174,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sha
             bit = hashes >> np.uint64(64 - BITMAP)
             return bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-        for texts, langs in _shards(parts, shard_bytes):
+        for texts, langs in _shards(parts, most):
             for size, (_, counts, tongues, text) in enumerate(count_phrases(texts, langs, longest, known, with_text=True)):
                 columns = [pa.array(tongues, pa.string()), text.cast(pa.string()), pa.array(np.full(len(counts), size, np.int32)), pa.array(counts, pa.int64())]
                 yield pa.record_batch(columns, ["lang", "phrase", "size", "n"])
