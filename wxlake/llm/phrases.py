@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wxlake.llm.words import Words, hash_words, mix, texts_of
+from wxlake.llm.words import Words, batches, hash_words, mix, texts_of
 from wxlake.operators.sizing import broadcast_if_small
 from wxlake.session import shared_root
 
@@ -36,9 +36,8 @@ SHARD_BYTES = 32 << 20
 BITMAP = 27
 SLICE = 19  # bits, as a power of two, that one task fills
 
-_KIND = np.zeros(256, np.uint8)
-_KIND[list(b" \t")] = 1
-_KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
+#: For every byte: 0 in a word, 1 between words, 2 at the end of a phrase.
+_KIND = bytes(1 if b in b" \t" else 2 if b in b".,;:!?\n\x0b\x0c\r" else 0 for b in range(256))
 _LOWER = bytes(range(256)).lower()  # A-Z only
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,6 +50,36 @@ def _hash_array(strings: pa.BinaryArray) -> np.ndarray:
     return hash_words(Words(text, bounds[:-1], bounds[1:], np.array([0, len(strings)])))
 
 
+def _split(texts: list[bytes], lang: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of all words one after the other, and per word its length, language and whether a piece starts there."""
+    data = b"\n".join([*texts, b""]).translate(_LOWER)
+    kind = np.frombuffer(data.translate(_KIND), np.uint8)
+    edges = np.flatnonzero(np.diff((kind == 0).view(np.int8), prepend=np.int8(0)))
+    starts, ends = edges[::2], edges[1::2]
+    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    piece = np.searchsorted(np.flatnonzero(kind == 2), starts)
+    letters = np.frombuffer(data, np.uint8)[kind == 0]
+    return letters, (ends - starts).astype(np.int32), lang[text].astype(np.int32), np.diff(piece, prepend=-1) > 0
+
+
+def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and how often each occurs."""
+    keys = np.sort(keys)
+    is_first = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+    bounds = np.r_[np.flatnonzero(is_first), len(keys)]
+    return keys[bounds[:-1]], np.diff(bounds)
+
+
+def _places(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each key among the ordered ``known`` ones, or -1."""
+    places = np.full(len(keys), -1, np.int32)
+    for start in range(0, len(keys) if len(known) else 0, 1 << 18):  # so that temporary arrays stay small
+        some = keys[start : start + (1 << 18)]
+        at = np.minimum(np.searchsorted(known, some), len(known) - 1)
+        places[start : start + (1 << 18)] = np.where(known[at] == some, at, -1)
+    return places
+
+
 def count_phrases(
     texts: list[bytes], langs: list[str], longest: int, keep: Callable[[np.ndarray, np.ndarray], np.ndarray], with_text: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, list[str], pa.Array | None]]:
@@ -60,42 +89,39 @@ def count_phrases(
     looked at.  Phrases never cross a punctuation mark, a line or a text.  The empty
     phrase comes first, as often as there are words.
     """
-    data = b"\n".join([*texts, b""]).translate(_LOWER)
-    raw = np.frombuffer(data, np.uint8)
-    kind = _KIND[raw]
-    edges = np.flatnonzero(np.diff((kind == 0).view(np.int8), prepend=np.int8(0)))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return
     names, lang = np.unique(np.array(langs, object), return_inverse=True)
-    text_of_word = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
-    piece = np.searchsorted(np.flatnonzero(kind == 2), starts).astype(np.int32)
-    offsets = np.r_[0, np.cumsum(ends - starts)].astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw[kind == 0])]).dictionary_encode()
+    letters, lengths, before, piece = (np.concatenate(c) for c in zip(*(_split(texts[b], lang[b]) for b in batches(texts)), strict=True))
+    if not len(lengths):
+        return
+    piece = np.cumsum(piece, dtype=np.int32)
+    offsets = np.r_[np.int32(0), np.cumsum(lengths, dtype=np.int32)]
+    words = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(letters)]).dictionary_encode()
     word, vocabulary = words.indices.to_numpy(), words.dictionary
     word_hash, base = _hash_array(vocabulary), len(vocabulary)
-    del raw, kind, edges, starts, ends, offsets, words
+    del words, offsets, letters, lengths
 
-    at, before = np.arange(len(word)), lang[text_of_word]
+    at = np.arange(len(word), dtype=np.int32)
     hashes = _hash_array(pa.array([n.encode() for n in names], pa.binary()))
     tongue, text = np.arange(len(names)), pa.array([b""] * len(names), pa.binary())
     yield hashes, np.bincount(before, minlength=len(names)), names, text
     for size in range(1, longest + 1):
-        found, number, counts = np.unique(before.astype(np.int64) * base + word[at + size - 1], return_inverse=True, return_counts=True)
+        keys = before.astype(np.int64) * base + word[at + (size - 1)]
+        found, counts = _tally(keys)
         first, last = np.divmod(found, base)
         hashes = mix(hashes[first] * _FACTOR + word_hash[last])
         kept = keep(hashes, counts)
-        first, last, hashes, tongue = first[kept], last[kept], hashes[kept], tongue[first[kept]]
+        found, first, last, hashes, tongue = found[kept], first[kept], last[kept], hashes[kept], tongue[first[kept]]
         if with_text:
             own = vocabulary.take(pa.array(last))
             text = own if size == 1 else pc.binary_join_element_wise(text.take(pa.array(first)), own, b" ")
         yield hashes, counts[kept], names[tongue], text
         phrase = np.full(len(word) + 1, -1, np.int32)
-        phrase[at] = np.where(kept, np.cumsum(kept) - 1, -1)[number]
+        phrase[at] = _places(keys, found)
+        del keys
         longer = (phrase[:-1] >= 0) & (phrase[1:] >= 0)
         if size == 1:
             longer[:-1] &= piece[:-1] == piece[1:]
-        at = np.flatnonzero(longer)
+        at = np.flatnonzero(longer).astype(np.int32)
         before = phrase[at]
 
 
@@ -174,7 +200,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sha
             bit = hashes >> np.uint64(64 - BITMAP)
             return bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-        for texts, langs in _shards(parts, most):
+        for texts, langs in _shards(parts, shard_bytes // 2):
             for size, (_, counts, tongues, text) in enumerate(count_phrases(texts, langs, longest, known, with_text=True)):
                 columns = [pa.array(tongues, pa.string()), text.cast(pa.string()), pa.array(np.full(len(counts), size, np.int32)), pa.array(counts, pa.int64())]
                 yield pa.record_batch(columns, ["lang", "phrase", "size", "n"])
