@@ -11,8 +11,9 @@ all shards, which gives exact totals.
 Candidates are passed on as a bitmap over phrase hashes whose size doesn't depend
 on the data.  It can let rare phrases through, never lose a frequent one; totals
 are taken over the phrases' own words.  A shard is as large as a task can hold.
-With more shards than ``min_count`` the first pass moves the hashes of all
-phrases between executors, in proportion to the text.
+With more shards than ``min_count`` all phrases are frequent somewhere; then the
+first pass moves some four bytes for each between executors and finds those that are
+frequent in all.
 """
 
 from __future__ import annotations
@@ -31,10 +32,9 @@ from wxlake.llm.words import Words, batches, hash_words, mix, texts_of
 from wxlake.operators.sizing import broadcast_if_small
 from wxlake.session import shared_root
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 12 << 20
 #: The bitmap has 2 to the power of this many bits; it is sent to every worker.
 BITMAP = 27
-SLICE = 19  # bits, as a power of two, that one task fills
 
 #: For every byte: 0 in a word, 1 between words, 2 at the end of a phrase.
 _KIND = bytes(1 if b in b" \t" else 2 if b in b".,;:!?\n\x0b\x0c\r" else 0 for b in range(256))
@@ -146,20 +146,35 @@ def _reach(support: int, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return counts >= support
 
 
-def _bitmap(hashes: DataFrame) -> bytes:
-    """One bit for each value of the upper ``BITMAP`` bits of a hash."""
+def _dealt(hashes: np.ndarray, counts: np.ndarray, slices: int) -> pa.RecordBatch:
+    """Hashes by their first ``slices`` bits; the next 32 bits of each and its count are kept as lists."""
+    order = np.argsort(hashes)
+    hashes, counts = hashes[order], counts[order]
+    part = (hashes >> np.uint64(64 - slices)).astype(np.int32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    bounds = pa.array(np.r_[first, len(part)], pa.int32())
+    lists = ((hashes >> np.uint64(32 - slices)).astype(np.uint32).view(np.int32), counts.astype(np.int32))
+    return pa.record_batch([pa.array(part[first]), *(pa.ListArray.from_arrays(bounds, pa.array(x)) for x in lists)], ["slice", "hashes", "counts"])
+
+
+def _bitmap(mined: DataFrame, slices: int, least: int) -> bytes:
+    """One bit for each value of the first ``BITMAP`` bits of a hash, set where counts add up to ``least``."""
+    width = 1 << (BITMAP - slices)
 
     def fill(key: tuple, group: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << SLICE, np.uint8)
-        bits[group["hash"].to_numpy().view(np.uint64) >> np.uint64(64 - BITMAP) & np.uint64((1 << SLICE) - 1)] = 1
-        return pa.table({"slice": [key[0].as_py()], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        hashes = pc.list_flatten(group["hashes"]).to_numpy().view(np.uint32)
+        counts = pc.list_flatten(group["counts"]).to_numpy()
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
+        enough = first[np.add.reduceat(counts, first, dtype=np.int64) >= least]
+        bits = np.zeros(width, np.uint8)
+        bits[hashes[enough] >> np.uint32(32 - BITMAP + slices)] = 1
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    place = F.shiftrightunsigned("hash", 64 - BITMAP + SLICE)
-    slices = hashes.withColumn("slice", place).groupBy("slice").applyInArrow(fill, "slice long, bits binary")
     bitmap = bytearray(1 << BITMAP - 3)
-    width = 1 << SLICE - 3
-    for number, bits in slices.collect():
-        bitmap[number * width : (number + 1) * width] = bits
+    for part, bits in mined.groupBy("slice").applyInArrow(fill, "slice int, bits binary").collect():
+        bitmap[part * width // 8 : (part + 1) * width // 8] = bits
     return bytes(bitmap)
 
 
@@ -173,25 +188,25 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sha
     rows = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).where("text is not null")
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = rows.coalesce(1 + total // shard_bytes)
-    most = 2 * shard_bytes  # so that a task that reads a little more than others has no small second shard
+    slices = min(20, max(6, (total >> 24).bit_length()))  # so that one task can add up the counts of a slice
 
     def support(texts: list[bytes]) -> int:
         return max(1, math.ceil(min_count * sum(map(len, texts)) / total * (1 - 1e-9)))
 
     def overlook(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, _ in _shards(parts, most):
+        for texts, _ in _shards(parts, shard_bytes):
             yield pa.record_batch([pa.array([support(texts) - 1])], ["n"])
 
     def mine(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, langs in _shards(parts, most):
+        for texts, langs in _shards(parts, shard_bytes):
             least = support(texts)
             for hashes, counts, *_ in count_phrases(texts, langs, longest, partial(_reach, least), with_text=False):
-                yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts - least + 1)], ["hash", "n"])
+                yield _dealt(hashes, np.minimum(counts - least + 1, min_count), slices)
 
     # The most that a phrase can occur in all shards without being found in any.
     unseen = rows.mapInArrow(overlook, "n long").agg(F.sum("n")).first()[0] or 0
-    mined = rows.mapInArrow(mine, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    candidates = spark.sparkContext.broadcast(_bitmap(mined.where(F.col("n") + unseen >= min_count).select("hash")))
+    mined = rows.mapInArrow(mine, "slice int, hashes array<int>, counts array<int>")
+    candidates = spark.sparkContext.broadcast(_bitmap(mined, slices, min_count - unseen))
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(candidates.value, np.uint8)
@@ -200,7 +215,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sha
             bit = hashes >> np.uint64(64 - BITMAP)
             return bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-        for texts, langs in _shards(parts, shard_bytes // 2):
+        for texts, langs in _shards(parts, shard_bytes):
             for size, (_, counts, tongues, text) in enumerate(count_phrases(texts, langs, longest, known, with_text=True)):
                 columns = [pa.array(tongues, pa.string()), text.cast(pa.string()), pa.array(np.full(len(counts), size, np.int32)), pa.array(counts, pa.int64())]
                 yield pa.record_batch(columns, ["lang", "phrase", "size", "n"])
