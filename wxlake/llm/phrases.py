@@ -32,7 +32,7 @@ from wxlake.llm.words import Words, batches, hash_words, mix, texts_of
 from wxlake.operators.sizing import broadcast_if_small
 from wxlake.session import shared_root
 
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 4 << 20
 #: The bitmap has 2 to the power of this many bits; it is sent to every worker.
 BITMAP = 27
 
@@ -241,7 +241,7 @@ def score_phrases(counted: DataFrame) -> DataFrame:
     cut where that is lowest (the first of several).  A phrase is left out if at
     least 80% of its occurrences lie in one longer phrase.
     """
-    known = broadcast_if_small(counted.where("size > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("times")))
+    known = broadcast_if_small(counted.where("size > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("times")), 16 << 20)
     several = counted.where("size > 1").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
     cuts = several.select("lang", "phrase", "size", "a", "words", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut"))
