@@ -7,10 +7,12 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxlake.operators import analytics, quality
 from wxlake.operators.responses import quarantine_rejects
 from wxlake.plans import jobs
+from wxlake.schemas import RAW_SCHEMA
 from wxlake.sources import lake
 from wxlake.streaming import landing_stream
 
@@ -46,6 +48,31 @@ def test_anything_but_one_document_is_unreadable(spark, body):
     assert [(r.object_key, r.reason) for r in rejects] == [("a", "unreadable")]
 
 
+def _texts(kind, path=()):
+    """The place of every text of a schema; lists are entered at their first element."""
+    if isinstance(kind, T.StructType):
+        return [p for f in kind.fields for p in _texts(f.dataType, (*path, f.name))]
+    if isinstance(kind, T.ArrayType):
+        return _texts(kind.elementType, (*path, 0))
+    return [path] if isinstance(kind, T.StringType) else []
+
+
+def test_an_object_or_list_in_place_of_any_text_is_unreadable(spark):
+    places, rows = _texts(RAW_SCHEMA), []
+    assert len(places) == 9
+    for place in places:
+        for value in ({"a": 1}, ["a"], "{a}", "[a]", 5):
+            body = json.loads(_body(slots=2))
+            body["list"][0]["sys"] = {"pod": "d"}
+            inner = body
+            for step in place[:-1]:
+                inner = inner[step]
+            inner[place[-1]] = value
+            rows.append((f"{place} {value!r}", "1", 1, json.dumps(body)))
+    wrong = {k for k, *_ in rows if k.endswith(("}", "]"))}
+    assert {r.object_key for r in quarantine_rejects(_landed(spark, *rows)).collect()} == wrong and len(wrong) == 18
+
+
 def test_bronze_follows_the_newest_document_even_without_slots(spark, scratch):
     paths = jobs.LakePaths(scratch)
 

@@ -11,9 +11,15 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from wxlake.operators import city_history
+from wxlake.operators.report import forecast_report
 from wxlake.plans import layers, publish, refresh, views
 from wxlake.schemas import FETCH_RUNS_DDL, LANDED_DDL, LOCATIONS_DDL
+from wxlake.sources import archive, releases, warehouse
+from wxlake.sources.lake import OwnBronze
+from wxlake.sources.landing import list_landing
 
 FIRST = dt.datetime(2026, 2, 10)
 SECOND, THIRD = FIRST + dt.timedelta(hours=3), FIRST + dt.timedelta(hours=6)
@@ -143,11 +149,31 @@ EXPECTED = {
     publish.ensure_tables: [("weather_prediction", 10, 6), ("dim_time", 2, 0), ("dim_city", 6, 0)],
     publish.load_warehouse: [("weather_prediction", 6, 12, 6), ("dim_time", 3, 6, 3), ("dim_city", 3, 6, 3)],
     publish.publish_gold: [("weather_prediction", 0, 0), ("dim_time", 0, 0), ("dim_city", 1, 0)],
+    publish.publish_in_one_switch: [
+        (attempt, table, version, n)
+        for attempt, version, sizes in (
+            *((a, 1, (6, 3, 3)) for a in ("first", "fails_after_1", "fails_after_2", "fails_after_3")),
+            ("second", 2, (5, 3, 2)),
+        )
+        for table, n in zip(("weather_prediction", "dim_time", "dim_city"), sizes)
+    ],
     refresh.bronze_after_later_batch: [
         ("10000-000", _key("a2", 2, " 10000-000"), 3, 4, 4, False),
         ("20000-000", _key("b2", None, "20000-000"), 0, 1, 0, True),
         ("30000-000", _key("c1", 1, "30000-000"), 1, 1, 1, False),
     ],
+    refresh.forecast_with_city_version: [
+        # Forecasts from before a city's first version have none; the others follow the newest, whatever they say themselves.
+        *((_key(name, run, zip_code), issued, at, celsius, city, version, label, -3.0, at.date() - dt.timedelta(days=at.hour < 3), (at.hour - 3) % 24)
+          for name, run, zip_code, issued, city, version, label, slots in (
+              ("a1", 1, "10000-000", _day(9, 10), 1, 2, "IPÊ", [(FIRST, 26.85)]),
+              ("a2", 2, " 10000-000", _day(9, 12), 1, 2, "IPÊ", [(FIRST, 27.85), (SECOND, 29.85), (THIRD, 25.85)]),
+              ("a0", 1, "10000-000", _day(9, 11), 1, 2, "IPÊ", [(FIRST, 16.85)]),
+              ("b1", None, "20000-000", _day(9, 13), 2, 1, "Outra", [(FIRST, 6.85)]),
+              ("c1", 1, "30000-000", _day(8), 3, 1, LONG_NAME, [(FIRST, 7.85)]),
+          )
+          for at, celsius in slots),
+    ],
     refresh.publish_changes: [(BC, FIRST, "changed", 2, 1)],
     refresh.dim_city_history: [
         (1, 1, "Ipê", -1.5, -2.5, "BR", -3.0, _day(9, 10), _day(9, 11), 1),
@@ -223,3 +249,95 @@ def test_publishing_a_batch_again_reports_no_change(spark, lake, scratch):
     landed = spark.read.parquet(f"{lake}/landed_responses.parquet")
     assert {r.change for r in refresh.publish_batch(landed, paths, "1").collect()} == {"added"}
     assert refresh.publish_batch(landed, paths, "1").count() == 0
+
+
+def _archived(spark, path):
+    return sorted(map(tuple, archive.read_archive(spark, path).select("object_key", "batch", "body", "fetched_at", "zip_code").collect()))
+
+
+def test_a_stop_while_archiving_loses_nothing(spark, lake, scratch):
+    landed, later = (spark.read.parquet(f"{lake}/{name}_responses.parquet") for name in ("landed", "later"))
+    folder, path = archive.LandingFolder(spark), f"{scratch}/archive"
+    bodies = {r.object_key: r.body for r in landed.collect()}
+    folder.land(landed)
+    archive.store_landed(folder.root, landed, path, 1)  # and here the first run stops
+    assert list_landing(spark, folder.root).count() == 6
+    first = _archived(spark, path)
+    assert {r[0]: r[2] for r in first} == bodies and len(first) == 6 and {r[1] for r in first} == {1}
+
+    folder.archive(landed, path, 2)  # the next run finds all of it stored, and clears landing
+    assert _archived(spark, path) == first and list_landing(spark, folder.root).count() == 0
+    folder.land(landed.unionByName(later))  # old objects delivered again
+    folder.archive(landed.unionByName(later), path, 3)
+    assert [r for r in _archived(spark, path) if r[1] == 1] == first and len(_archived(spark, path)) == 8
+    assert list_landing(spark, folder.root).count() == 0
+
+
+def test_only_what_is_stored_in_full_leaves_landing(spark, lake, scratch):
+    landed = spark.read.parquet(f"{lake}/landed_responses.parquet")
+    folder, path = archive.LandingFolder(spark), f"{scratch}/archive"
+    folder.land(landed)
+    archive.store_landed(folder.root, landed.where("run_id = 1"), path, 1)
+    spark.read.parquet(path).where("false").write.mode("append").parquet(path)
+    folder.land(landed.where("run_id is null").select("object_key", "body"))
+    assert folder.clear_archived(path) == 2 and list_landing(spark, folder.root).count() == 4
+
+
+def test_many_objects_share_an_archive_file(spark, lake, scratch):
+    landed = spark.read.parquet(f"{lake}/landed_responses.parquet")
+    folder = archive.LandingFolder(spark)
+    folder.land(landed)
+    archive.store_landed(folder.root, landed, f"{scratch}/few", 1)
+    assert archive.read_archive(spark, f"{scratch}/few").select("_metadata.file_path").distinct().count() == 2  # two dates
+    archive.store_landed(folder.root, landed, f"{scratch}/many", 1, file_bytes=200)
+    assert archive.read_archive(spark, f"{scratch}/many").select("_metadata.file_path").distinct().count() > 2
+    assert _archived(spark, f"{scratch}/many") == _archived(spark, f"{scratch}/few")
+
+
+def test_a_boundary_instant_belongs_to_the_version_that_starts(spark):
+    versions = spark.createDataFrame([(1, 1, _day(1, 12), _day(3, 6)), (1, 2, _day(3, 6), None)], "city_id long, version int, valid_from timestamp, valid_to timestamp")
+    instants = [_day(1, 11), _day(1, 12), _day(3, 5), _day(3, 6), _day(20), None]
+    events = spark.createDataFrame([(1, t) for t in instants] + [(None, _day(2)), (7, _day(2))], "city_id long, at timestamp")
+    found = city_history.match_versions(events, versions, "at").select("city_id", "at", "version").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, t, v) for t, v in zip(instants, [None, 1, 1, 2, 2, None])] + [(None, _day(2), None), (7, _day(2), None)], key=str)
+    assert city_history.match_versions(events.where("at is null"), versions, "at").count() == 1
+
+
+def test_a_failed_release_changes_nothing_for_readers(spark, lake, scratch):
+    gold = layers.gold_frames(spark, lake)
+    warehouse.create_database(spark, "switched", scratch)
+    releases.create_release_tables(spark, "switched")
+
+    def seen():
+        fact, city, time = (spark.table(f"switched.{name}") for name in ("weather_prediction", "dim_city", "dim_time"))
+        return _plain(forecast_report(fact, city, time).collect())
+
+    assert seen() == [] and releases.current_version(spark, "switched") is None
+    releases.publish_release(gold, "switched", 1)
+    first = seen()
+    assert first == _plain(layers.forecast_report(spark, lake).collect())
+    broken = gold["dim_city"].withColumn("city_name", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        releases.publish_release({"weather_prediction": gold["weather_prediction"].limit(1), "dim_time": gold["dim_time"], "dim_city": broken}, "switched", 2)
+    assert seen() == first
+    releases.create_release_tables(spark, "switched")
+    releases.publish_release({name: rows.limit(1) for name, rows in gold.items()}, "switched", 2)
+    assert len(seen()) == 1 and releases.current_version(spark, "switched") == 2
+
+
+def test_no_partition_is_left_for_a_code_without_rows(spark, lake):
+    own = OwnBronze(spark)
+    paths = refresh.jobs.LakePaths(own.root)
+
+    def partitions():
+        return {r[0] for r in spark.read.parquet(paths.bronze).selectExpr("regexp_extract(_metadata.file_path, 'zip_code=([^/]*)', 1)").collect()}
+
+    codes = {"10000-000", "20000-000", "30000-000"}
+    refresh.jobs.raw_to_bronze(spark.read.parquet(f"{lake}/landed_responses.parquet"), paths, "1")
+    assert own.remove_empty_partitions(paths.bronze, paths.versions) == 0 and partitions() == codes
+    refresh.jobs.raw_to_bronze(spark.read.parquet(f"{lake}/later_responses.parquet"), paths, "2")
+    assert partitions() == codes
+    assert own.remove_empty_partitions(paths.bronze, paths.versions) == 1 and partitions() == codes - {"20000-000"}
+    assert own.remove_empty_partitions(paths.bronze, paths.versions) == 0
+    with pytest.raises(ValueError, match="not made by this run"):
+        own.remove_empty_partitions("/elsewhere/bronze", paths.versions)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions import offset_hours
 from wxlake.operators.responses import classify
+from wxlake.session import shared_root
 
 OBSERVED_SCHEMA = (
     "object_key string, city_id bigint, fetched_at timestamp, city_name string, city_latitude double, "
@@ -69,3 +70,28 @@ def city_versions(observations: DataFrame) -> DataFrame:
         F.lead("first.fetched_at").over(order).alias("valid_to"),
         F.col("n").alias("n_responses"),
     )
+
+
+def match_versions(events: DataFrame, versions: DataFrame, at: str) -> DataFrame:
+    """Every event with the version of its city that is valid at the instant ``at``.
+
+    A version is valid from ``valid_from`` on and until just before ``valid_to``, so
+    no event has two.  Events before their city's first version, or without a city or
+    instant, stay with nulls.  Both sides meet on city and day: a version stands
+    under every day that it covers, up to the last day of any event, and a city with
+    a large share of all events is spread over its days.
+    """
+    shared_root(events.sparkSession)
+    first_day, last_day = events.agg(F.to_date(F.min(at)), F.to_date(F.max(at))).first()
+    start = F.greatest(F.to_date("valid_from"), F.lit(first_day).cast("date"))
+    end = F.least(F.to_date(F.coalesce("valid_to", F.lit(last_day).cast("timestamp"))), F.lit(last_day).cast("date"))
+    days = versions.where(start <= end).withColumn("_day", F.explode(F.sequence(start, end))).withColumnRenamed("city_id", "_city")
+    instant = F.col(at)
+    valid = (instant >= F.col("valid_from")) & (F.col("valid_to").isNull() | (instant < F.col("valid_to")))
+    return events.join(days, (events.city_id == days["_city"]) & (F.to_date(instant) == days["_day"]) & valid, "left").drop("_city", "_day")
+
+
+def with_local_time(events: DataFrame, at: str) -> DataFrame:
+    """Adds ``local_date`` and ``local_hour``: what a clock at UTC plus ``timezone_from_utc`` hours shows at ``at``."""
+    local = F.timestamp_micros(F.unix_micros(at) + F.round(F.col("timezone_from_utc") * 3_600_000_000).cast("bigint"))
+    return events.withColumn("local_date", F.to_date(local)).withColumn("local_hour", F.hour(local))

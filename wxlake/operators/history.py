@@ -56,14 +56,14 @@ def compact_good_objects(landed: DataFrame) -> DataFrame:
     )
 
 
-def forecast_history(compact: DataFrame) -> DataFrame:
+def forecast_history(compact: DataFrame, *more: str) -> DataFrame:
     """One row per slot of every good object, with issue time, lead and converted measures.
 
-    Slots without conditions are kept.  Lead is the forecast instant minus the
+    ``more`` names further columns of ``compact`` to keep.  Slots without conditions are kept.  Lead is the forecast instant minus the
     fetch time in hours, microseconds included.
     """
     slots = compact.select(
-        "object_key", "zip", "run_id", "fetched_at", "city_key", F.explode("slots").alias("s")
+        "object_key", "zip", "run_id", "fetched_at", "city_key", *more, F.explode("slots").alias("s")
     )
     forecast_datetime = epoch_to_timestamp(F.col("s.dt"))
     lead = (F.unix_micros(forecast_datetime) - F.unix_micros("fetched_at")) / F.lit(MICROS_PER_HOUR)
@@ -79,6 +79,7 @@ def forecast_history(compact: DataFrame) -> DataFrame:
         F.col("s.pop").alias("probability_of_precipitation"),
         rain_or_zero(F.col("s.rain_3h")).alias("rain_volume_last_3h_mm"),
         F.col("s.n_conditions").alias("n_conditions"),
+        *more,
     )
 
 
@@ -160,7 +161,7 @@ def issued_condition_rows(compact: DataFrame) -> DataFrame:
     ordered; rows without a city key are skipped.
     """
     slots = compact.where(F.col("city_key").isNotNull()).select(
-        "object_key", "fetched_at", "city_key", F.explode("slots").alias("s")
+        "object_key", "fetched_at", "city_key", *more, F.explode("slots").alias("s")
     )
     conds = slots.select(
         "object_key", "fetched_at", "city_key", "s", F.explode(F.array_distinct("s.mains")).alias("weather_parameter")

@@ -54,14 +54,18 @@ def _has_nested_text(body: Column, doc: Column) -> Column:
     """True when an object or a list stands where the schema has a text."""
 
     def nested(value: Column, key: str) -> Column:
-        return value.rlike(r"^[\[{]") & body.rlike(rf'"{key}"\s*:\s*[\[{{]')
+        # A condition's "main" shares its key with the object that holds the measures, so there a text is looked for.
+        stands = ~body.rlike(rf'"{key}"\s*:\s*"[\[{{]') if key == "main" else body.rlike(rf'"{key}"\s*:\s*[\[{{]')
+        return F.coalesce(value.rlike(r"^[\[{]") & stands, F.lit(False))
+
+    def in_condition(condition: Column) -> Column:
+        return nested(condition["description"], "description") | nested(condition["icon"], "icon") | nested(condition["main"], "main")
 
     def in_slot(slot: Column) -> Column:
-        conditions = F.exists(slot["weather"], lambda w: nested(w["description"], "description") | nested(w["icon"], "icon"))
-        return F.coalesce(conditions, F.lit(False)) | F.coalesce(nested(slot["sys"]["pod"], "pod"), F.lit(False))
+        return F.coalesce(F.exists(slot["weather"], in_condition), F.lit(False)) | nested(slot["sys"]["pod"], "pod") | nested(slot["dt_txt"], "dt_txt")
 
-    city = F.coalesce(nested(doc["city"]["name"], "name"), F.lit(False)) | F.coalesce(nested(doc["city"]["country"], "country"), F.lit(False))
-    return city | F.coalesce(F.exists(doc["list"], in_slot), F.lit(False))
+    city = nested(doc["city"]["name"], "name") | nested(doc["city"]["country"], "country")
+    return city | nested(doc["cod"], "cod") | nested(doc["message"], "message") | F.coalesce(F.exists(doc["list"], in_slot), F.lit(False))
 
 
 def reject_reason(body: Column, doc: Column) -> Column:

@@ -11,11 +11,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxlake.operators import gold as gold_ops
+from wxlake.operators import silver as silver_ops
 from wxlake.plans import jobs
 from wxlake.plans.layers import _written_bronze
 from wxlake.schemas import LOAD_ORDER, TABLE_COLUMNS, UNBOUNDED_TABLES
-from wxlake.session import fresh_dir
-from wxlake.sources import warehouse
+from wxlake.session import fresh_dir, pin_utc
+from wxlake.sources import lake, releases, warehouse
+from wxlake.sources.tables import landed_responses, later_responses
 
 
 def _gold(spark: SparkSession, root: str) -> tuple[jobs.LakePaths, dict[str, DataFrame]]:
@@ -93,3 +96,35 @@ def publish_gold(spark: SparkSession, root: str) -> DataFrame:
     return per_table.join(loaded, "table_name", "right").select(
         "table_name", F.coalesce("violations", F.lit(0).cast("bigint")).alias("violations"), "loaded_rows"
     )
+
+
+def publish_in_one_switch(spark: SparkSession, root: str) -> DataFrame:
+    """What readers find after each of five attempts to publish, three of which fail half way.
+
+    The first version of gold is built over the first batch of responses, the second
+    over both.  Failing attempts stop once one, two or three tables are loaded.
+    """
+    pin_utc(spark)
+    paths = jobs.LakePaths(fresh_dir(spark, "lake"))
+    versions = []
+    for batch_id, batch in enumerate((landed_responses(spark, root), later_responses(spark, root)), 1):
+        jobs.raw_to_bronze(batch, paths, str(batch_id))
+        silver = silver_ops.to_silver(lake.read_bronze(spark, paths.bronze, paths.versions)).checkpoint()
+        versions.append(gold_ops.star_schema(silver))
+    db = _database(spark)
+    releases.create_release_tables(spark, db)
+
+    found = []
+    for attempt, version, fails_at in [("first", 1, 0), *((f"fails_after_{n}", 2, n) for n in (1, 2, 3)), ("second", 2, 0)]:
+
+        def stop(table: str, last: str | None = LOAD_ORDER[fails_at - 1] if fails_at else None) -> None:
+            if table == last:
+                raise InterruptedError(f"stopped after {table}")
+
+        try:
+            releases.publish_release(versions[version - 1], db, version, stop)
+        except InterruptedError:
+            pass
+        seen = releases.current_version(spark, db)
+        found += [(attempt, table, seen, n) for table, n in warehouse.table_counts(spark, db).items()]
+    return spark.createDataFrame(found, "attempt string, table_name string, version int, n_rows bigint")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.operators import city_history, gold, responses
+from wxlake.operators import city_history, gold, history, responses
 from wxlake.plans import jobs
 from wxlake.schemas import FACT_COLUMNS
 from wxlake.session import fresh_dir, pin_utc
 from wxlake.sources import keyed, lake
+from wxlake.sources.archive import LandingFolder, read_archive
 from wxlake.sources.landing import land_raw_responses, list_landing, manifest_from_files
-from wxlake.sources.tables import landed_responses, later_responses
+from wxlake.sources.tables import landed_responses, later_responses, read_table
 from wxlake.streaming.landing_stream import ingest_incremental
 
 _BUILT_SCHEMA = "n_codes bigint, digest bigint, built_at timestamp"
@@ -114,15 +115,16 @@ def publish_changes(spark: SparkSession, root: str) -> DataFrame:
 def bronze_after_later_batch(spark: SparkSession, root: str) -> DataFrame:
     """What bronze holds per postal code before and after the later batch of responses.
 
-    A code whose newest forecast is empty loses its rows: readers pass over its
-    partition from then on.
+    A code whose newest forecast is empty loses its rows and its partition.
     """
     pin_utc(spark)
-    paths = jobs.LakePaths(fresh_dir(spark, "lake"))
+    own = lake.OwnBronze(spark)
+    paths = jobs.LakePaths(own.root)
     landed, later = landed_responses(spark, root), later_responses(spark, root)
     counts = []
     for batch_id, batch in enumerate((landed, later), 1):
         jobs.raw_to_bronze(batch, paths, str(batch_id))
+        own.remove_empty_partitions(paths.bronze, paths.versions)
         rows = lake.read_bronze(spark, paths.bronze, paths.versions).groupBy("zip_code")
         counts.append(rows.agg(F.count("*").alias(f"rows_{batch_id}")).checkpoint())
     kept = lake.read_versions(spark, paths.versions).select("zip_code", "object_key")
@@ -159,6 +161,30 @@ def dim_city_history(spark: SparkSession, root: str) -> DataFrame:
     return merge_city_history(later_responses(spark, root), folder)
 
 
+def forecast_with_city_version(spark: SparkSession, root: str) -> DataFrame:
+    """Every forecast slot of both batches with its city as it was at the forecast instant, and the local date and hour."""
+    versions = dim_city_history(spark, root)
+    landed = landed_responses(spark, root).unionByName(later_responses(spark, root))
+    slots = history.forecast_history(history.compact_good_objects(landed), "city_id").select(
+        "object_key", "issued_at", "forecast_datetime", "temperature_celsius", "city_id"
+    )
+    matched = city_history.match_versions(slots.checkpoint(), versions, "forecast_datetime")
+    return city_history.with_local_time(matched, "forecast_datetime").select(
+        *slots.columns, "version", "city_name", "timezone_from_utc", "local_date", "local_hour"
+    )
+
+
+def archive_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Both batches landed as files and moved into one archive; what the archive then holds."""
+    pin_utc(spark)
+    landing, path = LandingFolder(spark), fresh_dir(spark, "archive")
+    for batch, name in enumerate(("landed_responses", "later_responses"), 1):
+        landed = read_table(spark, root, name)
+        landing.land(landed)
+        landing.archive(landed, path, batch)
+    return read_archive(spark, path).select("object_key", "fetch_date", "batch", "size_bytes", F.sha2("body", 256).alias("body_sha256"))
+
+
 def landing_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """The files of a landing folder, checked against the log of landed objects."""
     landed, folder = landed_responses(spark, root), fresh_dir(spark, "landing")

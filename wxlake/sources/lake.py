@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.operators.sizing import broadcast_if_small
 from wxlake.schemas import BRONZE_SCHEMA, DIM_CITY_COLUMNS, DIM_TIME_COLUMNS, FACT_COLUMNS
+from wxlake.session import fresh_dir
 
 GOLD_TABLES = {
     "weather_prediction": FACT_COLUMNS,
@@ -54,6 +59,37 @@ def read_bronze(spark: SparkSession, path: str, versions_path: str) -> DataFrame
     return _read_or_empty(spark, BRONZE_SCHEMA, path).join(broadcast_if_small(empty), "zip_code", "left_anti")
 
 
+def _remove_files(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from pyarrow import fs
+
+    for part in parts:
+        for path in part["path"]:
+            filesystem, file = fs.FileSystem.from_uri(path)
+            folder = unquote(file).rsplit("/", 1)[0]
+            if filesystem.get_file_info(folder).type == fs.FileType.Directory:  # else it went with another file
+                filesystem.delete_dir(folder)
+        yield part
+
+
+class OwnBronze:
+    """A lake folder made for this run, whose empty bronze partitions may therefore be removed."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = fresh_dir(spark, "lake")
+
+    def remove_empty_partitions(self, path: str, versions_path: str) -> int:
+        """Remove the folders of codes whose newest document has no rows; returns how many files they held."""
+        if not path.startswith(f"{self.root}/"):
+            raise ValueError(f"{path} was not made by this run")
+        empty = read_versions(self.spark, versions_path).where("n_rows = 0").select("zip_code")
+        stored = _read_or_empty(self.spark, BRONZE_SCHEMA, path)
+        if not stored.inputFiles():
+            return 0
+        files = stored.select("zip_code", F.col("_metadata.file_path").alias("path")).join(broadcast_if_small(empty), "zip_code", "left_semi")
+        return files.select("path").distinct().mapInPandas(_remove_files, "path string").count()
+
+
 def write_silver(silver: DataFrame, path: str) -> None:
     """Replace the whole silver snapshot."""
     silver.write.mode("overwrite").parquet(path)

@@ -25,7 +25,8 @@ ZIP_PATTERN = r"zip_code=([^/]*)/"
 ADHOC_RUN = "adhoc"
 
 
-def _filesystem(root: str):
+def open_folder(root: str):
+    """The file system that holds a folder (local, HDFS or an object store), and the folder's path there."""
     from pyarrow import fs
 
     filesystem, path = fs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
@@ -36,7 +37,7 @@ def _write_objects(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_folder(root)
         for pdf in batches:
             written = []
             for key, body in zip(pdf["object_key"], pdf["body"]):
@@ -83,7 +84,7 @@ def _children(root: str, kind: str):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_folder(root)
         for pdf in batches:
             for folder in pdf["path"]:
                 found = filesystem.get_file_info(pafs.FileSelector(f"{base}/{folder}", allow_not_found=True))
@@ -116,9 +117,11 @@ def list_landing(spark: SparkSession, landing_root: str, prefix: str = "landing/
 READ_BATCH = 64
 
 
-def _read_objects(root: str):
+def read_files(root: str, *, keep_all: bool = False):
+    """Adds the text of each file; other columns than key and size stay if asked for."""
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_folder(root)
         for pdf in batches:
             for start in range(0, len(pdf), READ_BATCH):
                 some = pdf.iloc[start : start + READ_BATCH]
@@ -126,7 +129,8 @@ def _read_objects(root: str):
                 for key in some["object_key"]:
                     with filesystem.open_input_stream(f"{base}/{key}") as f:
                         bodies.append(f.read().decode("utf-8"))
-                yield some.assign(body=bodies)[["object_key", "body", "size_bytes"]]
+                whole = some.assign(body=bodies)
+                yield whole if keep_all else whole[["object_key", "body", "size_bytes"]]
 
     return read
 
@@ -139,7 +143,7 @@ def read_landing(spark: SparkSession, landing_root: str, prefix: str = "landing/
     """
     tasks = spark.sparkContext.defaultParallelism * 4
     listed = list_landing(spark, landing_root, prefix).repartition(tasks, "object_key")
-    return listed.mapInPandas(_read_objects(landing_root), "object_key string, body string, size_bytes bigint")
+    return listed.mapInPandas(read_files(landing_root), "object_key string, body string, size_bytes bigint")
 
 
 def manifest_columns(object_key, size_bytes) -> list:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.functions import strip_blanks
 from wxlake.operators import history, responses
 from wxlake.plans import jobs
 from wxlake.schemas import LANDED_DDL
@@ -166,13 +165,8 @@ def stream_hourly_landings(
     pin_utc(spark)
     events = read_log(spark, log_dir, max_files_per_trigger).withWatermark("fetched_at", lateness)
     unique = events.dropDuplicatesWithinWatermark(["object_key"])
-    judged = unique.select(
-        "fetched_at",
-        strip_blanks(F.col("zip_code")).alias("zip"),
-        F.when(
-            responses.reject_reason(F.col("body"), responses.parse_body(F.col("body"))).isNull(), F.lit("good")
-        ).otherwise(F.lit("reject")).alias("outcome"),
-    )
+    outcome = F.when(F.col("reason").isNull(), "good").otherwise("reject")
+    judged = responses.classify(unique).select("fetched_at", "zip", outcome.alias("outcome"))
     counts = judged.groupBy(F.window("fetched_at", "1 hour"), "outcome", "zip").agg(
         F.count(F.lit(1)).alias("n_objects")
     )
@@ -235,12 +229,7 @@ def stream_run_progress(
         .dropDuplicates(["object_key"])
         .join(runs.select("run_id"), "run_id", "left_semi")
     )
-    judged = events.select(
-        "run_id",
-        strip_blanks(F.col("zip_code")).alias("zip"),
-        "landed_at",
-        responses.reject_reason(F.col("body"), responses.parse_body(F.col("body"))).isNull().alias("good"),
-    )
+    judged = responses.classify(events).select("run_id", "zip", "landed_at", F.col("reason").isNull().alias("good"))
     counts = judged.groupBy("run_id", "zip").agg(
         F.count(F.lit(1)).alias("n_objects"),
         F.count_if("good").alias("n_good"),
