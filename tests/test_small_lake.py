@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wxlake.operators import city_history
 from wxlake.operators.report import forecast_report
-from wxlake.plans import layers, publish, refresh, views
+from wxlake.plans import gold_update, layers, publish, refresh, views
 from wxlake.schemas import FETCH_RUNS_DDL, LANDED_DDL, LOCATIONS_DDL
 from wxlake.sources import archive, releases, warehouse
 from wxlake.sources.lake import OwnBronze
@@ -149,6 +149,14 @@ EXPECTED = {
     publish.ensure_tables: [("weather_prediction", 10, 6), ("dim_time", 2, 0), ("dim_city", 6, 0)],
     publish.load_warehouse: [("weather_prediction", 6, 12, 6), ("dim_time", 3, 6, 3), ("dim_city", 3, 6, 3)],
     publish.publish_gold: [("weather_prediction", 0, 0), ("dim_time", 0, 0), ("dim_city", 1, 0)],
+    gold_update.update_gold: [
+        ("dim_city", None, A, "IPÊ", -1.5, -2.5, "BR", -3.0, 4, 4),
+        ("dim_city", None, BC, "Outra", 1.1, 12.3, "BR", -3.0, 1, 0),
+        ("dim_city", None, BC, LONG_NAME, 1.11, 2.3, "BR", -3.0, 1, 1),
+        ("dim_time", FIRST, *[None] * 6, 4, 3),
+        ("dim_time", SECOND, *[None] * 6, 1, 1),
+        ("dim_time", THIRD, *[None] * 6, 1, 1),
+    ],
     publish.publish_in_one_switch: [
         (attempt, table, version, n)
         for attempt, version, sizes in (
@@ -341,3 +349,27 @@ def test_no_partition_is_left_for_a_code_without_rows(spark, lake):
     assert own.remove_empty_partitions(paths.bronze, paths.versions) == 0
     with pytest.raises(ValueError, match="not made by this run"):
         own.remove_empty_partitions("/elsewhere/bronze", paths.versions)
+
+
+def test_updated_gold_equals_a_rebuild_after_every_batch(spark, data_dir, scratch):
+    """Real responses in batches by code and time, the newest first, so that late ones must change nothing."""
+    landed = spark.read.parquet(f"{data_dir}/sf0.001/landed_responses.parquet", f"{data_dir}/sf0.001/later_responses.parquet").cache()
+    paths, rebuilt = refresh.jobs.LakePaths(f"{scratch}/kept"), refresh.jobs.LakePaths(f"{scratch}/built")
+
+    def files():
+        return {r.path: r.modificationTime for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths.gold).select("path", "modificationTime").collect()}
+
+    days = ["2026-02-20", "2026-02-10", "2026-03-01", "2026-01-01"]
+    known = {}
+    for batch_id, (start, end) in enumerate(zip(days, ["2026-03-01", "2026-02-20", "2027-01-01", "2026-02-10"])):
+        batch = landed.where(F.col("fetched_at").between(start, end))
+        refresh.jobs.raw_to_bronze(batch, paths, str(batch_id))
+        refresh.jobs.raw_to_bronze(batch, rebuilt, str(batch_id))
+        gold_update.bring_gold_up_to_date(spark, paths)
+        refresh.jobs.bronze_to_silver(spark, rebuilt)
+        full, kept = refresh.jobs.silver_to_gold(spark, rebuilt), gold_update.read_current_gold(spark, paths)
+        for name, rows in full.items():
+            assert _plain(kept[name].collect()) == _plain(rows.collect()), (batch_id, name)
+        before, known = known, files()
+        assert gold_update.bring_gold_up_to_date(spark, paths) == 0 and files() == known
+    assert set(before) & set(known)  # the last batch left some parts alone

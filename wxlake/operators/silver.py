@@ -57,10 +57,10 @@ def silver_columns(bronze: DataFrame) -> dict:
     }
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
-    """The 21 published silver columns, in order."""
+def to_silver(bronze: DataFrame, *more: str) -> DataFrame:
+    """The 21 published silver columns, in order, and further bronze columns after them."""
     exprs = silver_columns(bronze)
-    return bronze.select(*[exprs[name].alias(name) for name in SILVER_COLUMNS])
+    return bronze.select(*[exprs[name].alias(name) for name in SILVER_COLUMNS], *more)
 
 
 def silver_wide(bronze: DataFrame) -> DataFrame:
