@@ -213,6 +213,60 @@ def test_wrapped_license_notices(spark):
     assert [r.labels for r in sorted(license_scan.label_licenses(rows).collect())] == ["mit", "mpl-2.0", "mit", "apache-2.0"]
 
 
+def test_a_notice_counts_wherever_it_stands(spark):
+    """Every run of words against every template, over notices with words left out, put in and around them."""
+    rng = random.Random(5)
+    texts = []
+    for _ in range(150):
+        words = [w for w in rng.choice(license_scan.TEMPLATES)[1].split() if rng.random() < 0.97]
+        for _ in range(rng.choice([0, 3, 9, 30])):
+            words.insert(rng.randrange(len(words) + 1), rng.choice(["really", "license", "the", "of"]))
+        texts.append(rng.choice(["", "and so on " * 30, "x\n"]) + rng.choice([" ", "\n"]).join(words) + rng.choice(["", " etc." * 40]))
+    found = {r.doc_id: r.labels for r in license_scan.label_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", text.lower())
+        labels = {label for phrase, label in license_scan.PHRASES.items() if f" {phrase} " in f" {' '.join(words)} "}
+        for label, wording in license_scan.TEMPLATES:
+            sought = re.findall("[a-z0-9]+", wording.lower())
+            runs = (set(words[j : j + 3 * len(sought)]) for j in range(len(words)))
+            if any(len(run & set(sought)) >= 0.9 * len(set(sought)) for run in runs):
+                labels.add(label)
+        assert found[i] == ",".join(sorted(labels)), text
+    assert sum(map(bool, found.values())) > 90
+
+
+_PLAIN = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(n) < 256 for n in x.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 12 <= len(d := re.sub("[^0-9]", "", x)) <= 19 and not sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(d[::-1])) % 10),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(re.sub("[^0-9]", "", x)) <= 15),
+}
+
+
+def test_fixed_kinds_equal_a_plain_search(spark):
+    rng = random.Random(6)  # all identifiers are made up
+    parts = ["a.b@c.de", "x@y", "10.0.0.1", "300.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111", "+1 (212) 555-0100", "+12", " ", " ", "é", "日", "key: ", "id AB12-9981", ".", "\n", "@", "+"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 60))) for _ in range(200)] + ["10.0.0.1 " * 30_000, "é" * 200_000 + "=10.0.0.1"]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        spans = sorted((m.start(), k, m.end()) for k, (pattern, valid) in enumerate(_PLAIN.values()) for m in re.finditer(pattern, text) if valid(m[0]))
+        kinds = list(_PLAIN)
+        base = [f"{kinds[k]}:{a}:{b}" for a, k, b in spans]
+        assert found[i].base_sha256 == _sha(",".join(base)), text[:200]
+        assert [found[i][f"n_{kind}"] for kind in kinds] == [sum(k == n for _, k, _ in spans) for n in range(4)]
+        more = [x.split(":") for x in found[i].spans.split(",") if x and x not in set(base)]
+        assert all(k in ("key", "identifier") for k, *_ in more)
+        assert not any(a < int(stop) and int(start) < b for _, start, stop in more for a, _, b in spans)
+
+
+def test_long_words_before_an_identifier_count_whole(spark):
+    # Two patterns with the same last 40 characters: only one of them introduces known addresses.
+    tail = "x" * 60
+    texts = [f"good{tail}: 10.0.0.{i}" for i in range(9)] + [f"good{tail}: AB-1777-1xyz", f"poor{tail}: AB-1777-2xyz"] + [f"poor{tail}: CD-{i}-1234567" for i in range(9)]
+    found = sorted(find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert [r.spans.split(":")[0] for r in found[9:]] == ["identifier"] + [""] * 10
+
+
 def test_personal_data(spark):
     keys = [f'{i} é account no: "AB-{i}77-{i}xyz" here' for i in range(5)]
     hexed = [f'account no: "{hashlib.md5(str(i).encode()).hexdigest()}"' for i in range(9)]

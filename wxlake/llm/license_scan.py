@@ -8,10 +8,9 @@ without any are passed over.  For the others, the number of words in the block
 and the place of the first shared word bound what they can still share, and
 only what passes is compared in full.
 
-Notices are often wrapped, so every run of words in the whole text that is twice
-as long as a template is a block for it, wherever lines end.  So is every line,
-for notices with more words put in.  A longer line than ``BLOCK`` words is cut
-into blocks that overlap by half.
+Notices are often wrapped, and some have more words put in.  So every run of words
+in the whole text that is ``RUN`` times as long as a template is a block for it,
+wherever lines begin and end.
 Fixed phrases are found as well, wherever their words stand side by side.
 """
 
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wxlake.llm.words import texts_of
 
-BLOCK = 64
+RUN = 3
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -65,7 +64,7 @@ class NoticeFinder:
             needed = math.ceil(share * len(words) - 1e-9)
             for place, word in enumerate(words[: len(words) - needed + 1]):
                 self.prefixes.setdefault(word, []).append((len(self.templates), place))
-            self.templates.append((label, words, needed, 2 * len(words_of(wording.encode()))))
+            self.templates.append((label, words, needed, RUN * len(words_of(wording.encode()))))
 
     def match(self, block: list[bytes]) -> Iterator[tuple[int, int]]:
         """The templates that the block contains, with the number of their words in it."""
@@ -82,18 +81,12 @@ class NoticeFinder:
             if shared >= needed:
                 yield template, shared
 
-    def scan(self, text: bytes, words: list[bytes]) -> tuple[set[str], float]:
+    def scan(self, words: list[bytes]) -> tuple[set[str], float]:
         """Labels of all templates that a block of the text contains, and the largest share of their words."""
         possible = [template for template, _ in self.match(words)]  # a block holds no word that the text does not
         if not possible:
             return set(), 0.0
         found = [(template, most_together(words, set(self.templates[template][1]), self.templates[template][3])) for template in possible]
-        for line in text.split(b"\n"):
-            line = words_of(line)
-            if self.prefixes.keys().isdisjoint(line):
-                continue
-            for start in range(0, max(1, len(line) - BLOCK // 2), BLOCK // 2):
-                found += self.match(line[start : start + BLOCK])
         matches = [(self.templates[t][0], shared / len(self.templates[t][1])) for t, shared in found if shared >= self.templates[t][2]]
         return {label for label, _ in matches}, max((share for _, share in matches), default=0.0)
 
@@ -159,7 +152,7 @@ def label_licenses(docs: DataFrame, share: float = 0.9) -> DataFrame:
                 words = words_of(text)
                 places = list(find_phrases(words))
                 base = {label for label, _ in places}
-                more, score = finder.scan(text, words)
+                more, score = finder.scan(words)
                 at = [place for _, place in places]
                 rows.append((len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted(base)), ",".join(sorted(base | more)), 1.0 if base else score))
             columns = list(zip(*rows, strict=True)) or [()] * 7

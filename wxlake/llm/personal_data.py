@@ -16,9 +16,12 @@ Everything here is DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxlake.operators.sizing import broadcast_if_small
 from wxlake.session import shared_root
 
 # Possessive quantifiers and the starts given by \G or a look-behind keep the
@@ -35,7 +38,8 @@ _KEY = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}$"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KINDS = ["email", "ip", "card", "phone", "key", "identifier"]
 
-_SPAN = "array<struct<start:int,stop:int,value:string,before:string>>"
+_SPANS = "array<struct<start:int,kind:int,stop:int>>"
+_MATCHES = "array<struct<gap:int,value:string,patterns:array<string>>>"
 
 
 def _digits(c: Column) -> Column:
@@ -52,38 +56,53 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _only_valid(kind: str) -> Column:
-    return F.filter(kind, lambda span: _is_valid(kind, span["value"]))
-
-
-def _spans(text: Column, pattern: str, possible: Column) -> Column:
-    """All matches with their places in code points and the characters before them.
-
-    What lies between the matches is split off, and the lengths add up to places.
-    """
-    gaps = F.split(text, pattern, -1)
-    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-
-    def add(state: Column, pair: Column) -> Column:
-        start = (state["at"] + F.length(pair["gap"])).cast("int")
-        stop = (start + F.coalesce(F.length(pair["value"]), F.lit(0))).cast("int")
-        span = F.struct(start.alias("start"), stop.alias("stop"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(40)).alias("before"))
-        found = F.when(pair["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span)))
-        return F.struct(stop.alias("at"), found.alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
-    return F.when(possible, F.aggregate(pairs, start, add)["found"]).otherwise(F.array().cast(_SPAN))
+def _is_kind(number: int, span: Column) -> Column:
+    return span["kind"] == number
 
 
 def _announced_by(before: Column) -> Column:
     """What may announce an identifier: the word and the sign before it, as in ``account no: ``.
 
-    Without a sign, these are the last word, the last two and the last three.
+    Without a sign, these are the last word, the last two and the last three.  The
+    text is searched from its end, which takes no longer for long texts and words.
     """
-    signed = F.regexp_extract(F.lower(before), r"([^\s0-9]{2,}[ \t]*[:=#][ \t]*[\"'(]?)$", 1)
-    words = F.split(F.regexp_extract(F.lower(before), r"((?:\S+\s+){0,2}\S*[^\W\d_]\S*)\s+[\"'(]?$", 1), r"\s+")
+    ending = F.reverse(F.lower(before))
+    signed = F.reverse(F.regexp_extract(ending, r"^([\"'(]?+[ \t]*+[:=#][ \t]*+[^\s0-9]{2,})", 1))
+    words = F.split(F.reverse(F.regexp_extract(ending, r"^[\"'(]?+\s++(\S++(?:\s++\S++){0,2}+)", 1)), r"\s+")
     runs = F.array(*(F.when(F.size(words) >= n, F.array_join(F.slice(words, -n, n), " ")) for n in (1, 2, 3)))
-    return F.when(F.length(signed) > 0, F.array(signed)).otherwise(F.filter(runs, lambda run: F.length(run) > 0))
+    bare = F.when(F.element_at(words, -1).rlike(r"[^\W\d_]"), F.filter(runs, lambda run: F.length(run) > 0)).otherwise(F.array().cast("array<string>"))
+    return F.when(F.length(signed) > 0, F.array(signed)).otherwise(bare)
+
+
+def _matches(text: Column, pattern: str, possible: Column) -> Column:
+    """All matches with the length of the text since the one before, and what may announce them."""
+    gaps = F.split(text, pattern, -1)
+    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    found = F.transform(
+        F.filter(pairs, lambda p: p["value"].isNotNull()),
+        lambda p: F.struct(F.length(p["gap"]).alias("gap"), p["value"].alias("value"), _announced_by(p["gap"]).alias("patterns")),
+    )
+    return F.when(possible, found).otherwise(F.array().cast(_MATCHES))
+
+
+def _placed(searched: DataFrame) -> DataFrame:
+    """row, kind, start, stop, value, patterns of all valid matches; other identifiers only where they overlap no fixed kind."""
+    found = None
+    for number, kind in enumerate([*KINDS[:4], "other"], 1):
+        rows = searched.where(F.size(kind) > 0).select("row", F.posexplode(kind).alias("i", "m"))
+        valid = _is_valid(kind, F.col("m.value"))
+        rows = rows.select("row", F.lit(number).alias("kind"), "i", "m.gap", "m.value", "m.patterns", valid.alias("valid"))
+        found = rows if found is None else found.unionByName(rows)
+    so_far = Window.partitionBy("row", "kind").orderBy("i")
+    length = F.length("value")
+    stop = F.sum(F.col("gap") + length).over(so_far).cast("int")
+    placed = found.withColumn("stop", stop).where("valid").withColumn("start", F.col("stop") - length)
+    # An identifier overlaps if, of the fixed spans that start before its end, one ends after its start.
+    is_other = F.col("kind") == 5
+    earlier = Window.partitionBy("row").orderBy("edge").rangeBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.when(~is_other, F.col("stop"))).over(earlier)
+    placed = placed.withColumn("edge", F.when(is_other, F.col("stop")).otherwise(F.col("start"))).withColumn("reached", reached)
+    return placed.where(~is_other | F.col("reached").isNull() | (F.col("reached") <= F.col("start"))).select("row", "kind", "start", "stop", "value", "patterns")
 
 
 def _usual_patterns(seen: DataFrame, docs: DataFrame, trust: float, support: int) -> DataFrame:
@@ -109,7 +128,7 @@ def _usual_patterns(seen: DataFrame, docs: DataFrame, trust: float, support: int
     places = words.select(F.explode(F.arrays_zip("a", *rest)).alias("w")).select("w.*")
     pair = F.concat("a", F.lit(" "), "b")
     runs = places.select(F.explode(F.array("a", pair, F.concat(pair, F.lit(" "), "c"))).alias("pattern"))
-    stands = runs.join(F.broadcast(bare.select("pattern")), "pattern").groupBy("pattern").agg(F.count("*").alias("stands"))
+    stands = runs.join(broadcast_if_small(bare.select("pattern")), "pattern").groupBy("pattern").agg(F.count("*").alias("stands"))
     usual = bare.join(stands, "pattern").where(F.col("introduces") >= trust * F.col("stands"))
     return frequent.where("signed").select("pattern").unionByName(usual.select("pattern"))
 
@@ -153,36 +172,19 @@ def find_personal_data(docs: DataFrame, *, rounds: int = 3, trust: float = 0.5,
     searched = docs.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),
-        _spans(text, _EMAIL, F.contains(text, F.lit("@"))).alias("email"),
-        _spans(text, _IP, digit).alias("ip"),
-        _spans(text, _CARD, digit).alias("card"),
-        _spans(text, _PHONE, F.contains(text, F.lit("+"))).alias("phone"),
-        _spans(text, _IDENTIFIER, digit).alias("other"),
-    )
-    valid = [_only_valid(k).alias(k) for k in KINDS[:4]]
-    found = searched.select("doc_id", "row", *valid, "other").checkpoint()
-
-    def tagged(kind: str) -> Column:
-        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind) + 1).alias("kind"), s["stop"].alias("stop")))
-
-    base = F.concat(*map(tagged, KINDS[:4]))
-    apart = F.filter("other", lambda s: ~F.exists(base, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
-    with_id = found.where(F.size("other") > 0).select("row", F.explode(apart).alias("s"))
-    others = with_id.select(
-        "row", F.col("s.start").alias("start"), F.col("s.stop").alias("stop"), "s.value", _announced_by(F.col("s.before")).alias("patterns"), F.col("s.value").rlike(_KEY).alias("seed")
+        _matches(text, _EMAIL, F.contains(text, F.lit("@"))).alias("email"),
+        _matches(text, _IP, digit).alias("ip"),
+        _matches(text, _CARD, digit).alias("card"),
+        _matches(text, _PHONE, F.contains(text, F.lit("+"))).alias("phone"),
+        _matches(text, _IDENTIFIER, digit).alias("other"),
     ).checkpoint()
-    seeds = found.select(F.explode(F.concat(*KINDS[:4])).alias("s")).select(_announced_by(F.col("s.before")).alias("patterns"), "s.value", F.lit(True).alias("seed"))
-    seen = others.select("patterns", "value", "seed").unionByName(seeds).select(F.explode("patterns").alias("pattern"), "value", "seed").checkpoint()
+    placed = _placed(searched).withColumn("seed", (F.col("kind") < 5) | F.col("value").rlike(_KEY)).checkpoint()
+    seen = placed.select(F.explode("patterns").alias("pattern"), "value", "seed").checkpoint()
     trusted = _trusted_patterns(seen, _usual_patterns(seen, docs, trust, support), rounds, trust)
-    announced = others.where("not seed").select("row", "start", "stop", "seed", F.explode("patterns").alias("pattern")).join(trusted, "pattern", "left_semi")
-    added = (
-        others.where("seed")
-        .select("row", "start", "stop", "seed")
-        .unionByName(announced.select("row", "start", "stop", "seed").distinct())
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("start", F.when(F.col("seed"), 5).otherwise(6).alias("kind"), "stop")).alias("added"))
-    )
-    every = F.concat(base, F.coalesce("added", F.array().cast("array<struct<start:int,kind:int,stop:int>>")))
-    return found.join(added, "row", "left").select(
-        "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:4]), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(every).alias("spans")
-    )
+    sure = placed.where("seed").select("row", "start", "kind", "stop")
+    announced = placed.where("not seed").select("row", "start", F.lit(6).alias("kind"), "stop", F.explode("patterns").alias("pattern")).join(trusted, "pattern", "left_semi")
+    spans = sure.unionByName(announced.drop("pattern").distinct()).groupBy("row").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("spans"))
+    every = F.coalesce("spans", F.array().cast(_SPANS))
+    base = F.filter(every, lambda s: s["kind"] < 5)
+    counts = (F.size(F.filter(every, partial(_is_kind, n))).cast("long").alias(f"n_{kind}") for n, kind in enumerate(KINDS[:4], 1))
+    return searched.select("doc_id", "row").join(spans, "row", "left").select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(every).alias("spans"))
