@@ -184,6 +184,42 @@ def test_text_beside_the_longest_part_stays():
     ]
 
 
+def test_an_article_in_a_form_or_in_several_rows_is_kept_whole():
+    first, second = "The river rose, and by noon it had reached the lower road.", "Nobody, it seems, was there to see it, or to tell."
+    login = "<form action=/in><label>Name, and password, please, to read on here</label><input><button>Go</button></form>"
+    rows = "".join(f"<div class=row><div><p>{text}</p></div></div>" for text in (first, second, "The end."))
+    for page in (f"<body><form id=aspnet>{login}<div><p>{first}</p><p>{second}</p><p>The end.</p></div></form>", f"<body>{login}<div>{rows}</div>", f"<form><main>{rows}</main></form>"):
+        assert main_text(page) == f"{first}\n\n{second}\n\nThe end."
+
+
+def test_articles_side_by_side_belong_together_only_in_a_main_element():
+    first, second = "<p>The river rose, and by noon it had reached the lower road, and the mill.</p>" * 2, "<p>Another story, told in short.</p>"
+    pair = f"<article><div>{second}</div></article><article><div>{first}</div></article>"
+    assert "Another" not in main_text(f"<div>{pair}</div>")
+    assert "Another" in main_text(f"<main>{pair}</main>")
+
+
+def _layout(rng, blocks):
+    """Markup around some blocks that a page may use, with menus, forms and adverts between them."""
+    extra = ["<nav><a href=/a>Home page</a> <a href=/b>All of the news</a></nav>", '<div class="ad">Buy a boat, now, before the river rises again.</div>', "<form><p>Write to us, please, with your name.</p></form>", "<script>var a = '<p>';</script>", ""]
+    if len(blocks) == 1:
+        tag = rng.choice(["p", "p", "div", "h2", "blockquote"])
+        return f"<{tag}>{blocks[0]}</{tag}>"
+    cut = rng.randrange(1, len(blocks))
+    parts = [_layout(rng, blocks[:cut]), rng.choice(extra), _layout(rng, blocks[cut:])]
+    return rng.choice(["{}", "<div>{}</div>", "<section class='row'>{}</section>", "<div id=content><div>{}</div></div>"]).format("".join(parts))
+
+
+def test_random_layouts_around_a_known_article():
+    rng = random.Random(8)
+    for _ in range(300):
+        blocks = [" ".join(rng.choices(["river", "rose,", "and", "the", "road", "was", "under", "water."], k=rng.choice([2, 8, 30, 60]))) for _ in range(rng.randrange(2, 9))]
+        blocks[0] += " and so it went on, from one day to the next, until the rain was over."
+        whole = _layout(rng, blocks)
+        page = rng.choice(["<body>{}", "<body><form method=post>{}</form>", "<body><header>Top</header><main>{}</main><footer>End</footer>", "<article>{}</article>"]).format(whole)
+        assert main_text(page) == "\n\n".join(blocks), page
+
+
 def test_tokens_survive_the_files(spark, docs, texts, tmp_path):
     token_files.write_tokens(docs, str(tmp_path / "ids"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

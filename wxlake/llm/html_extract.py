@@ -3,10 +3,11 @@
 Every paragraph earns points for its length and its commas and passes them to
 the elements around it, less with each step up.  The points of an element are
 cut by the share of its text that is links.  The element with the most points
-holds the article; if it lies in an ``article`` or ``main`` element, that one is
-taken.  Otherwise all text beside it stays too, unless much of it is links.
-Menus, adverts, forms and the like are left out by tag, role, class or id before
-scoring, but no class, id or role leaves out the article itself.
+holds the article.  If it lies in a ``main`` element, all of that is taken, else the
+``article`` around it; others beside that are other articles.  Without either all text
+beside the best one and beside the elements around it stays too, unless much of it
+is links.  Menus, adverts, forms and the like are left out by tag, role, class or id
+before scoring, but no form, class, id or role leaves out the article itself.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
-_LEFT_OUT = frozenset("head nav menu header footer aside form button dialog object video audio canvas".split())
+_LEFT_OUT = frozenset("head nav menu header footer aside button dialog object video audio canvas".split())
 # Names (in a class, an id or a role) of what is added to a page, and of parts of its layout.
 _ADDED = frozenset(
     "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus gdpr newsletter "
     "replies reply signup sponsor sponsored subscribe subscription".split()
 )
 _LAYOUT = frozenset(
-    "alert banner complementary contentinfo footer header masthead menu modal nav navbar navigation notice notices popup promo promotion "
+    "alert banner complementary contentinfo footer form header masthead menu modal nav navbar navigation notice notices popup promo promotion "
     "recommended related search share sharing sidebar skip social toolbar widget".split()
 )
 # Words that may stand beside those in a name; ``section-header`` and ``no-sidebar`` mean something else.
@@ -80,7 +81,7 @@ def _is_left_out(tag: str, values: dict[str, str]) -> bool:
 
 def _marks(tag: str, values: dict[str, str]) -> frozenset[str]:
     """Words by which a whole class, id or role says that the element is no part of an article."""
-    found: set[str] = set()
+    found: set[str] = {"form"} if tag == "form" else set()
     if tag in ("body", "html"):
         return frozenset()
     for name in " ".join(values.get(kind, "") for kind in ("class", "id", "role")).split():
@@ -137,7 +138,7 @@ def _parse(page: str) -> tuple[list[Element], list[tuple[Element, int, str]]]:
             continue
         above = stack[-1]
         values = _attributes(markup[4]) if markup[4] else {}
-        element = Element(tag, above, above.left_out or _is_left_out(tag, values), above.in_link or tag == "a", _marks(tag, values) if values else frozenset())
+        element = Element(tag, above, above.left_out or _is_left_out(tag, values), above.in_link or tag == "a", _marks(tag, values) if values or tag == "form" else frozenset())
         above.children.append(element)
         elements.append(element)
         if not (markup[4] or "").endswith("/") or tag in _BLOCKS:
@@ -222,22 +223,25 @@ def main_text(page: str) -> str:
     whole = [e for e in elements if e.tag in ("article", "main") and not e.left_out and e.length]
     if best.points == 0 and whole:
         best = max(whole, key=lambda e: e.length)
-    above = best
-    while above.parent:
-        above = above.parent
+    above, wider = best, []
+    while above:
         if above.tag in ("article", "main"):
-            best = above
-            break
+            wider.append(above)
+        above = above.parent
+    best = next((e for e in wider if e.tag == "main"), wider[0] if wider else best)
     kept, beside = {id(best)}, set()
-    if best.parent and best.tag not in ("article", "main"):
-        for other in best.parent.children:
-            if other.tag in _BLOCKS and other.length and (other.linked < 0.25 * other.length or other.score() >= max(5, best.score() / 5)):
+    around, inner = set(), best
+    while inner.parent and best.tag not in ("article", "main"):
+        for other in inner.parent.children:
+            if other is not inner and other.tag in _BLOCKS and other.length and (other.linked < 0.25 * other.length or other.score() >= max(5, best.score() / 5)):
                 kept.add(id(other))
-        for block, parts in blocks.items():  # text that stands in no element of its own
-            if _holder(parts[0][0]) is best.parent:
-                lengths = [(len(piece.strip()), element.in_link) for element, piece in parts]
-                if sum(n for n, in_link in lengths if in_link) < 0.25 * sum(n for n, _ in lengths):
-                    beside.add(block)
+        inner = inner.parent
+        around.add(id(inner))
+    for block, parts in blocks.items() if around else ():  # text that stands in no element of its own
+        if id(_holder(parts[0][0])) in around:
+            lengths = [(len(piece.strip()), element.in_link) for element, piece in parts]
+            if sum(n for n, in_link in lengths if in_link) < 0.25 * sum(n for n, _ in lengths):
+                beside.add(block)
     for element in elements:  # parents come first
         if element.parent and id(element.parent) in kept:
             kept.add(id(element))
