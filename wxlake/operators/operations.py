@@ -211,3 +211,42 @@ def zip_city_map(chosen: DataFrame) -> DataFrame:
     return cities.join(per_key, "city_key", "left").select(
         "zip_code", "city_id", "city_name", "city_key", "n_zips_same_city"
     )
+
+
+def unanswered_requests(requests: DataFrame, index: DataFrame) -> DataFrame:
+    """What each run asked for without getting a good response, and when the gap closed.
+
+    One row per run and location (code and country, trimmed, the country in lower
+    case).  ``outcome`` tells whether anything landed; ``closed_at`` is the first good
+    response for the location after the last request, from whichever run.
+    """
+    location = [strip_blanks(F.col("zip_code")).alias("zip_code"), F.lower(strip_blanks(F.col("country_code"))).alias("country_code")]
+    asked = requests.select("run_id", *location, "requested_at").distinct().groupBy("run_id", "zip_code", "country_code")
+    asked = asked.agg(F.count("*").alias("n_requests"), F.max("requested_at").alias("last_requested_at"))
+    landed = index.select("run_id", *location, "fetched_at", "good").checkpoint()
+    answers = landed.where("run_id is not null").groupBy("run_id", "zip_code", "country_code").agg(F.bool_or("good").alias("answered"))
+    outcome = F.when(F.col("answered").isNull(), "nothing_landed").otherwise("rejected")
+    gaps = asked.join(answers, ["run_id", "zip_code", "country_code"], "left").where("not coalesce(answered, false)").withColumn("outcome", outcome).drop("answered")
+    closed = _next_good(gaps, landed.where("good")).select("run_id", "zip_code", "country_code", "closed_at")
+    return gaps.join(closed, ["run_id", "zip_code", "country_code"]).select(
+        "run_id", "zip_code", "country_code", "n_requests", "last_requested_at", "outcome", "closed_at"
+    )
+
+
+def _next_good(gaps: DataFrame, good: DataFrame) -> DataFrame:
+    """Every gap with ``closed_at``, the first good response for its location after the last request.
+
+    It is looked for in the same month, then among the first ones of later months, so
+    that a location with a large share of all responses isn't gathered in one task.
+    """
+    location = ["zip_code", "country_code"]
+    month = F.trunc("at", "month").alias("month")
+    answers = good.select(*location, F.col("fetched_at").alias("at"), F.lit(True).alias("good")).select("*", month)
+    events = gaps.withColumn("at", F.col("last_requested_at")).select("run_id", *location, "at", month).unionByName(answers, allowMissingColumns=True)
+    after = Window.partitionBy(*location, "month").orderBy(F.unix_micros("at")).rangeBetween(1, Window.unboundedFollowing)
+    same_month = events.withColumn("in_month", F.min(F.when(F.col("good"), F.col("at"))).over(after)).where("good is null")
+
+    later = Window.partitionBy(*location).orderBy("month").rowsBetween(1, Window.unboundedFollowing)
+    months = events.groupBy(*location, "month").agg(F.min(F.when(F.col("good"), F.col("at"))).alias("first"))
+    months = months.select(*location, "month", F.min("first").over(later).alias("in_later_month"))
+    return same_month.join(months, [*location, "month"]).withColumn("closed_at", F.coalesce("in_month", "in_later_month"))

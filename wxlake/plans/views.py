@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.operators import analytics, history, operations, quality, responses, series
+from wxlake.operators import analytics, field_types, history, operations, places, quality, responses, series, units
 from wxlake.plans import layers
-from wxlake.session import pin_utc
-from wxlake.sources.tables import fetch_runs, landed_responses, locations
+from wxlake.session import fresh_dir, pin_utc
+from wxlake.sources.tables import fetch_runs, landed_responses, later_responses, locations, read_table
 
 
 def _landed(spark: SparkSession, root: str) -> DataFrame:
@@ -254,7 +254,6 @@ def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
     result equals resolving all responses at once.
     """
     from wxlake.plans.layers import BATCH_SPLIT
-    from wxlake.session import fresh_dir
     from wxlake.streaming.landing_stream import merge_latest_forecast, read_latest_forecast
 
     landed = _landed(spark, root)
@@ -267,10 +266,39 @@ def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def land_raw_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every landing object written as one file at its key, then the landing folder read back."""
-    from wxlake.session import fresh_dir
     from wxlake.sources.landing import land_raw_responses as land
     from wxlake.sources.landing import read_landing
 
     landing_root = fresh_dir(spark, "landing")
     land(_landed(spark, root), landing_root).count()
     return read_landing(spark, landing_root).select("object_key", "body")
+
+
+# --- responses of other collectors, and places ------------------------------------
+
+
+def unanswered_requests(spark: SparkSession, root: str) -> DataFrame:
+    """What runs asked for and didn't get, as the list for refetching."""
+    landed = _landed(spark, root).unionByName(later_responses(spark, root))
+    return operations.unanswered_requests(read_table(spark, root, "fetch_requests"), responses.response_index(landed))
+
+
+def body_field_types(spark: SparkSession, root: str) -> DataFrame:
+    """The types that every field of the landed bodies holds."""
+    return field_types.body_field_types(_landed(spark, root))
+
+
+def near_city_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Places within 2 km of each other, which stand under several city keys."""
+    landed, partner = _landed(spark, root), read_table(spark, root, "partner_responses")
+    return places.near_places(places.seen_places(landed).union(places.seen_places(partner)).distinct())
+
+
+def wrong_unit_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The unit of every partner response; those not in Kelvin are set aside, apart from the lake."""
+    partner = read_table(spark, root, "partner_responses")
+    usual = units.usual_levels(units.response_levels(_landed(spark, root)))
+    judged = units.judge_units(units.response_levels(partner), usual).checkpoint()
+    wrong = judged.where("unit != 'kelvin'").select("object_key", "unit")
+    partner.dropDuplicates(["object_key"]).join(wrong, "object_key").write.partitionBy("unit").parquet(fresh_dir(spark, "set-aside"))
+    return judged

@@ -1,7 +1,7 @@
 """Input tables of the lake, read from a folder of Parquet files.
 
 ``landed_responses`` holds every delivered landing object with its metadata
-and body, ``later_responses`` the batch that landed after it, ``locations`` the postal-code list the collector reads, and
+and body, ``later_responses`` the batch that landed after it, ``partner_responses`` those of another collector, ``fetch_requests`` the log of what runs asked for, ``locations`` the postal-code list the collector reads, and
 ``fetch_runs`` the log of collection runs.  Each is ``<folder>/<name>.parquet``.
 """
 
@@ -16,6 +16,8 @@ _DDL = {
     "later_responses": LANDED_DDL,
     "locations": LOCATIONS_DDL,
     "fetch_runs": FETCH_RUNS_DDL,
+    "fetch_requests": "run_id BIGINT, zip_code STRING, country_code STRING, requested_at TIMESTAMP",
+    "partner_responses": "object_key STRING, zip_code STRING, country_code STRING, fetched_at TIMESTAMP, landed_at TIMESTAMP, body STRING",
 }
 
 
