@@ -15,6 +15,7 @@ from wxlake.operators import field_types, places, units
 from wxlake.operators.responses import response_index
 from wxlake.operators.operations import unanswered_requests
 from wxlake.plans import views
+from wxlake.streaming import landing_stream
 
 BODY = "object_key string, zip_code string, body string"
 
@@ -123,3 +124,26 @@ def test_a_gap_can_close_in_a_later_month(spark):
     index = spark.createDataFrame([(None, "1", "BR ", day(2026, 4, 2), True), (7, "1", "br", day(2026, 1, 5), False), (None, "1", "br", day(2026, 1, 5), True)], "run_id long, zip_code string, country_code string, fetched_at timestamp, good boolean")
     requests = spark.createDataFrame([(7, " 1", "br", day(2026, 1, 5))] * 2 + [(8, "2", "br", day(2026, 1, 5))], "run_id long, zip_code string, country_code string, requested_at timestamp")
     assert sorted(map(tuple, unanswered_requests(requests, index).collect())) == [(7, "1", "br", 1, day(2026, 1, 5), "rejected", day(2026, 4, 2)), (8, "2", "br", 1, day(2026, 1, 5), "nothing_landed", None)]
+
+
+@pytest.mark.parametrize("hours", [1, 24])
+def test_silences_are_the_same_for_any_batches(spark, data_dir, scratch, hours):
+    """The newest half lands first, then all of it again, so late responses split and end what was reported."""
+    landed = spark.read.parquet(f"{data_dir}/sf0.01/landed_responses.parquet")
+    table, log = f"{scratch}/table", f"{scratch}/log"
+    for part in (landed.where("fetched_at > '2026-02-14'"), landed):
+        landing_stream.append_to_log(part, log)
+        landing_stream.stream_silent_codes(spark, log, table, f"{scratch}/checkpoint")
+        index = response_index(part).collect()
+        now, good = max(r.fetched_at for r in index), defaultdict(set)
+        for r in index:
+            if r.good:
+                good[r.zip].add(r.fetched_at)
+        expected = set()
+        for code, times in good.items():
+            times = sorted(times)
+            for a, b in zip(times, [*times[1:], None]):
+                if (b or now) - a > dt.timedelta(hours=hours):
+                    expected.add((code, a, b, b and round((b - a) / dt.timedelta(hours=1), 6)))
+        found = [(r.zip_code, r.silent_from, r.silent_until, r.hours and round(r.hours, 6)) for r in landing_stream.read_silent_codes(spark, table, hours).collect()]
+        assert len(found) == len(expected) > 3 and set(found) == expected

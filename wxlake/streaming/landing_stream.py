@@ -11,7 +11,7 @@ and a run with no new files changes nothing.  Sinks are written with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxlake.operators import history, responses
@@ -262,3 +262,61 @@ def read_run_progress(spark: SparkSession, table: str, runs: DataFrame) -> DataF
     return per_run.join(runs.select("run_id", "scheduled_for"), "run_id", "left").select(
         "run_id", "scheduled_for", "n_objects", "n_good", "n_zips", "last_landed_at"
     )
+
+
+# --- silent postal codes ------------------------------------------------------------
+
+HEARD_SCHEMA = "zip string, hour timestamp, first_good timestamp, last_good timestamp, last_seen timestamp, hour_date date"
+SILENT_HOURS = 24
+
+
+def stream_silent_codes(
+    spark: SparkSession, log_dir: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Keep, per postal code and hour of fetch time, when good responses were first and last fetched.
+
+    No silence fits into an hour, so this is all that is needed to tell silences, and
+    it grows with codes and hours, not with responses.  Firsts and lasts of one hour
+    can be merged in any order and more than once: late and repeated deliveries,
+    replays and restarts lead to the same table.
+    """
+    pin_utc(spark)
+
+    def merged(df: DataFrame) -> DataFrame:
+        return df.groupBy("zip", "hour", "hour_date").agg(
+            F.min("first_good").alias("first_good"), F.max("last_good").alias("last_good"), F.max("last_seen").alias("last_seen")
+        )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        good_at = F.when(F.col("reason").isNull(), F.col("fetched_at"))
+        heard = responses.classify(batch).select(
+            "zip",
+            F.date_trunc("hour", "fetched_at").alias("hour"),
+            good_at.alias("first_good"),
+            good_at.alias("last_good"),
+            F.col("fetched_at").alias("last_seen"),
+            F.to_date("fetched_at").alias("hour_date"),
+        )
+        keyed.merge_partitions(merged(heard), table, HEARD_SCHEMA, "hour_date", merged)
+
+    _run(read_log(spark, log_dir, max_files_per_trigger), checkpoint, handle)
+
+
+def read_silent_codes(spark: SparkSession, table: str, hours: int = SILENT_HOURS) -> DataFrame:
+    """zip_code, silent_from, silent_until, hours: every time of more than ``hours`` without a good response.
+
+    A silence that lasts has no end; it counts once the newest response of any code
+    is that much later.  Each day of a code is looked at by itself first, so windows
+    over a whole code hold one row for each of its days.
+    """
+    heard = keyed.read_or_empty(spark, table, HEARD_SCHEMA)
+    now = heard.agg(F.max("last_seen")).first()[0]
+    good = heard.where("first_good is not null")
+    in_day, by_day = Window.partitionBy("zip", "hour_date").orderBy("hour"), Window.partitionBy("zip").orderBy("hour_date")
+    within = good.select("zip", F.col("last_good").alias("start"), F.lead("first_good").over(in_day).alias("end")).where("end is not null")
+    days = good.groupBy("zip", "hour_date").agg(F.min("first_good").alias("first"), F.max("last_good").alias("last"))
+    between = days.select("zip", F.col("last").alias("start"), F.lead("first").over(by_day).alias("end"))
+    limit = F.expr(f"INTERVAL {hours} HOURS")
+    silences = within.unionByName(between).where(F.coalesce("end", F.lit(now).cast("timestamp")) > F.col("start") + limit)
+    length = (F.unix_micros("end") - F.unix_micros("start")) / F.lit(3.6e9)
+    return silences.select(F.col("zip").alias("zip_code"), F.col("start").alias("silent_from"), F.col("end").alias("silent_until"), length.alias("hours"))
