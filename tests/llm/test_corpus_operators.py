@@ -15,7 +15,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from wxlake.llm import license_scan, mixing, quality_forest, simhash, token_files
+from wxlake.llm import license_scan, mixing, quality_forest, sentencepiece_codec, simhash, token_files
 from wxlake.llm.exact_dedup import group_equal_texts
 from wxlake.llm.graph import local_components
 from wxlake.llm.html_extract import extract_main_text, main_text
@@ -233,6 +233,20 @@ def test_tokens_survive_the_files(spark, docs, texts, tmp_path):
     assert token_files.unpack(*token_files.pack(blob)) == blob
 
 
+def test_long_words_are_not_remembered():
+    texts = ["日本語の文章" * n for n in range(1, 60)] + ["a b ab", "x" * 100_000]
+    folder = os.environ["TOKENIZER_DIR"]
+    pieces = sentencepiece_codec.PieceEncoder(f"{folder}/piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    assert [pieces.encode(t)[0] for t in texts * 2] == [library.encode(t) for t in texts] * 2
+    assert max(map(len, [*pieces.after_space, *pieces.segments])) <= sentencepiece_codec.LONGEST
+    words = token_files.WordEncoder(f"{folder}/word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
+    expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(words.encode([t.encode() for t in texts * 2])) == expected * 2
+    assert max(map(len, words.ids)) <= token_files.LONGEST
+
+
 def test_license_notices(spark):
     texts = [None, "x CC-BY, cc by 4.0", "Some text.\nReleased under the MIT license!", "released it under the licence of MIT", "All rights\nreserved. " * 2, "w " * 500 + "licensed under the Apache License, Version 2.0 " + "w " * 500]
     found = sorted(license_scan.label_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())

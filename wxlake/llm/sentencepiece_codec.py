@@ -34,6 +34,8 @@ SPACE = "▁"  # stands for a space inside tokens
 
 #: Words, or pairs of tokens, that each worker remembers before it starts afresh.
 REMEMBERED = 600_000
+#: Characters of the longest word remembered; texts without spaces have longer ones that never come back.
+LONGEST = 48
 
 
 class _Remembered(dict):
@@ -44,7 +46,9 @@ class _Remembered(dict):
         self.function = function
 
     def __missing__(self, key):
-        self[key] = value = self.function(key)
+        value = self.function(key)
+        if len(key) <= LONGEST:
+            self[key] = value
         return value
 
 

@@ -39,6 +39,8 @@ BLOCK = 1 << 16
 CHUNK = 1 << 20  # a chunk ends with the document that fills it
 #: Words that each worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: Bytes of the longest word remembered; texts without spaces have longer ones that never come back.
+LONGEST = 64
 
 _FILE = "part int, chunk int, doc_ids array<long>, lengths array<long>, planes array<int>, data binary"
 
@@ -66,6 +68,9 @@ class WordEncoder:
                 found = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
                 self.ids.update(zip(unknown, (np.array(f.ids, "<u4").tobytes() for f in found), strict=True))
             yield b"".join(map(self.ids.__getitem__, words))
+            for word in unknown:
+                if len(word) > LONGEST:
+                    del self.ids[word]
 
 
 @cache
