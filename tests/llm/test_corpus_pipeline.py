@@ -73,3 +73,11 @@ def test_the_whole_pipeline_takes_odd_and_empty_tables(spark, folder, tmp_path):
     _docs(spark, []).write.parquet(f"{empty}/documents.parquet")
     spark.createDataFrame([], LABELS).write.parquet(f"{empty}/labels.parquet")
     assert pipeline.run(spark, empty).collect() == []
+
+
+def test_columns_with_names_of_results_stay(spark, folder):
+    rows = [(i, _prose(i), "en", f"s{i % 2}", None, 7, True, "k") for i in range(40)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, copies int, kept boolean, component_id string")
+    for _, stage in pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns and {tuple(r)[5:] for r in kept.collect()} == {(7, True, "k")}
