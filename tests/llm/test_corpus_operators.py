@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from wxlake.llm import license_scan, mixing, quality_forest, sentencepiece_codec, simhash, token_files
 from wxlake.llm.exact_dedup import group_equal_texts
-from wxlake.llm.graph import local_components
+from wxlake.llm.graph import components, local_components
 from wxlake.llm.html_extract import extract_main_text, main_text
 from wxlake.llm.personal_data import find_personal_data
 from wxlake.llm.sentencepiece_codec import encode_documents
@@ -140,6 +140,31 @@ def test_vantage_point_search_finds_all_pairs():
     assert found == {(int(i), int(j)) for i, j in zip(a, b, strict=True) if i != j}
 
 
+def _sizes(points: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount((points >> np.uint64(16 * i) & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16) for i in range(4)])
+
+
+@pytest.mark.parametrize("n", [10_000, 100_000, 1_000_000])
+def test_fingerprints_are_copied_four_times_at_any_size(n):
+    points = np.random.default_rng(n).integers(0, 1 << 63, n).astype(np.uint64)
+    places = simhash.place_parts(_sizes(points), 16, 5000)
+    sent = list(simhash.spread_points(places, {0: 0}, points, 3))
+    held = np.bincount(np.concatenate([place for place, *_ in sent]))
+    assert held.sum() == 4 * n and held.max() < 2 * 5000
+
+
+def test_fingerprints_with_a_frequent_part_are_linked(spark):
+    rng = random.Random(8)
+    points = {rng.getrandbits(48) << 16 | 7 for _ in range(600)} | {rng.getrandbits(64) for _ in range(300)}
+    points |= {p ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for p in sorted(points)[::3]}
+    points = np.sort(np.array(sorted(points), np.uint64).view(np.int64))
+    table = spark.createDataFrame([(int(p),) for p in points], "bits long")
+    found = {r.node: r.component for r in components(simhash.link_fingerprints(table, shard_size=50), "bits", "low").collect()}
+    a, b = np.nonzero(np.bitwise_count(points.view(np.uint64)[:, None] ^ points.view(np.uint64)[None, :]) <= 3)
+    expected = points[local_components(len(points), a, b)]
+    assert [found.get(int(p), int(p)) for p in points] == expected.tolist()
+
+
 def test_equal_texts(docs, texts):
     groups = defaultdict(list)
     for i, t in enumerate(texts):

@@ -4,9 +4,15 @@ All pairs of fingerprints within the distance are found exactly with
 vantage-point trees.  A node of such a tree has a vantage point and a radius:
 members closer than the radius go one way, the others the other way.  By the
 triangle inequality a search may skip a side whose members must be too far from
-the query; a query near the boundary visits both.  The top of the tree, built on
-a bounded sample, deals the fingerprints to shards, and queries near a boundary
-also go to the shard beyond it.  Each shard goes on with a tree of its own.
+the query; a query near the boundary visits both.
+
+Two fingerprints that differ in at most ``d`` bits agree in at least one of
+``d + 1`` parts.  So every fingerprint goes to one shard for each of its parts,
+where it meets all others with the same part, and each shard has a tree of its
+own.  That is ``d + 1`` copies at any size of the corpus.  Where more
+fingerprints agree in a part than one shard should hold, the top of a tree,
+grown on a bounded sample, deals them to several shards, and queries near a
+boundary also go to the shard beyond it.
 
 Only distinct fingerprints are searched, and a shard reports for each linked
 fingerprint the smallest one it is connected to there, never all pairs of a
@@ -154,21 +160,69 @@ def find_links(points: np.ndarray, members: np.ndarray, queries: np.ndarray, bit
                 yield a[a != b], b[a != b]
 
 
-def link_fingerprints(prints: DataFrame, bits: int = 3, *, shard_size: int = 50_000, sample: int = 20_000) -> DataFrame:
+@dataclass
+class Places:
+    """Where fingerprints go by their parts: ``place`` and ``levels`` per part and value of that part."""
+
+    place: np.ndarray
+    levels: np.ndarray
+    stride: int
+
+    def values(self, points: np.ndarray, part: int) -> np.ndarray:
+        return (points >> np.uint64(part * self.stride) & np.uint64(self.place.shape[1] - 1)).astype(np.int64)
+
+
+def place_parts(sizes: np.ndarray, stride: int, shard_size: int) -> Places:
+    """Neighbouring values of a part share a place until it is full; ``sizes`` counts fingerprints per part and value."""
+    before = (np.cumsum(sizes, axis=1) - sizes) // shard_size
+    first = np.concatenate([[0], np.cumsum(before.max(axis=1) + 1)[:-1]])
+    levels = np.ceil(np.log2(np.maximum(1, sizes / shard_size))).astype(np.int8)
+    return Places((before + first[:, None]).astype(np.int64), levels, stride)
+
+
+def spread_points(places: Places, tops: dict[int, Node | int], points: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
+    """(places, shard, points, which of them are its members) for every part of ``points``."""
+    for part in range(len(places.place)):
+        values = places.values(points, part)
+        levels = places.levels[part][values]
+        for level in np.unique(levels).tolist():
+            for shard, some, members in deal(tops[level], points[levels == level], bits):
+                yield places.place[part][places.values(some, part)], shard, some, members
+
+
+def _part_sizes(prints: DataFrame, parts: int, stride: int, width: int) -> np.ndarray:
+    """Fingerprints per part and value: at most ``parts`` times 65,536 numbers, whatever the size of ``prints``."""
+    value = [F.shiftrightunsigned("bits", i * stride).bitwiseAND(F.lit((1 << width) - 1)) + (i << width) for i in range(parts)]
+    counted = prints.select(F.explode(F.array(*value)).alias("slot")).groupBy("slot").count().toArrow()
+    sizes = np.zeros(parts << width, np.int64)
+    sizes[counted["slot"].to_numpy()] = counted["count"].to_numpy()
+    return sizes.reshape(parts, -1)
+
+
+def link_fingerprints(prints: DataFrame, bits: int = 3, *, shard_size: int = 25_000, sample: int = 20_000) -> DataFrame:
     """(bits, low): every fingerprint of ``prints`` that has another within the distance, linked to a smaller one.
 
     ``prints`` holds distinct fingerprints.  Following the links gives the same
-    groups as all pairs would.  At most ``sample`` fingerprints place the shards.
+    groups as all pairs would.  At most ``sample`` fingerprints place the shards
+    of values that are too frequent for one.
     """
-    n = prints.count()
-    levels = int(np.ceil(np.log2(max(1.0, n / shard_size))))
-    chosen = prints.orderBy(F.xxhash64("bits"), "bits").limit(sample).collect() if levels else []
-    top, shards = grow_top(np.array([r.bits for r in chosen], np.int64).view(np.uint64), levels) if levels else (0, 1)
+    stride = 64 // (bits + 1)
+    sizes = _part_sizes(prints, bits + 1, stride, min(16, stride))
+    if sizes[0].sum() <= shard_size:
+        sizes = sizes[:1]  # all meet in one shard, whatever the part
+    places = place_parts(sizes, stride, shard_size)
+    deepest = int(places.levels.max())
+    chosen = prints.orderBy(F.xxhash64("bits"), "bits").limit(sample).collect() if deepest else []
+    points_of = np.array([r.bits for r in chosen], np.int64).view(np.uint64)
+    tops = {level: grow_top(points_of, level)[0] for level in range(deepest + 1)}
 
     def spread(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for shard, points, members in deal(top, part["bits"].to_numpy().view(np.uint64), bits):
-                yield pa.record_batch([pa.array(np.full(len(points), shard, np.int32)), pa.array(points.view(np.int64)), pa.array(members)], ["shard", "bits", "member"])
+            for place, shard, points, members in spread_points(places, tops, part["bits"].to_numpy().view(np.uint64), bits):
+                yield pa.record_batch(
+                    [pa.array(place), pa.array(np.full(len(points), shard, np.int32)), pa.array(points.view(np.int64)), pa.array(members)],
+                    ["place", "shard", "bits", "member"],
+                )
 
     def link(table: pa.Table) -> pa.Table:
         points = table["bits"].to_numpy().view(np.uint64)
@@ -186,11 +240,11 @@ def link_fingerprints(prints: DataFrame, bits: int = 3, *, shard_size: int = 50_
         linked = np.flatnonzero(label != np.arange(len(points)))
         return pa.table({"bits": points[linked].view(np.int64), "low": points[label[linked]].view(np.int64)})
 
-    dealt = prints.select("bits").mapInArrow(spread, "shard int, bits long, member boolean")
-    return dealt.groupBy("shard").applyInArrow(link, "bits long, low long")
+    dealt = prints.select("bits").mapInArrow(spread, "place long, shard int, bits long, member boolean")
+    return dealt.groupBy("place", "shard").applyInArrow(link, "bits long, low long")
 
 
-def group_near_duplicates(docs: DataFrame, bits: int = 3, shingle: int = 3, *, seed: int = 42, shard_size: int = 50_000) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, bits: int = 3, shingle: int = 3, *, seed: int = 42, shard_size: int = 25_000) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id.
 
     Documents are linked if their fingerprints differ in at most ``bits`` bits;
