@@ -21,6 +21,8 @@ are nearly constant and shrink to almost nothing.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -42,6 +44,12 @@ REMEMBERED = 1_000_000
 #: Bytes of the longest word remembered; texts without spaces have longer ones that never come back.
 LONGEST = 64
 
+#: Letters with one code point and a lower case of their own, and the words made of them.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+_PLAIN = re.compile(f"[{_LETTERS}]+")
+#: Punctuation between such a letter and white space, which many tokenizers split from the word.
+_MARKS = re.compile(rb"[!-&(-/:;=?@\[-`{}~](?:(?<=[A-Za-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))[!-&(-/:;=?@\[-`{}~]*(?=[ \n\r\t])")
+
 _FILE = "part int, chunk int, doc_ids array<long>, lengths array<long>, planes array<int>, data binary"
 
 
@@ -49,24 +57,54 @@ class WordEncoder:
     """Ids of whole texts, as little-endian 32-bit numbers.
 
     The tokenizer must drop white space between words, so that words can be
-    encoded one by one; the ids of frequent words are kept.
+    encoded one by one; the ids of frequent words are kept.  If it also splits
+    punctuation from words, words of plain letters are encoded without the marks
+    after them and go straight to its model.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.ids: dict[bytes, bytes] = {}
+        self.letters = self._letters()
+
+    def _letters(self) -> dict[int, str]:
+        """What the model gets for each plain letter; empty if plain words can't be told apart without the tokenizer."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or self.tokenizer.post_processor is not None:
+            return {}
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(_PLAIN.fullmatch(token) or _MARKS.search(f"{token} ".encode()) for token in added):
+            return {}  # such a token may lie inside a word
+
+        def parts(text: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        letters, marks = {ord(c): "".join(parts(c)) for c in _LETTERS}, "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+        return letters if parts(_LETTERS + marks) == [_LETTERS.translate(letters), marks] else {}
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        others = []
+        for word in words:
+            text = word.decode()
+            if self.letters and _PLAIN.fullmatch(text):
+                ids = [token.id for token in self.model.tokenize(text.translate(self.letters))]
+                yield word, struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append((word, text))
+        found = self.tokenizer.encode_batch_fast([text for _, text in others], add_special_tokens=False)
+        yield from ((word, np.array(f.ids, "<u4").tobytes()) for (word, _), f in zip(others, found, strict=True))
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for text in texts:
-            words = text.split()
+            words = (_MARKS.sub(rb" \g<0>", text) if self.letters else text).split()
             unknown = list(set(words).difference(self.ids))
             if unknown:
                 if len(self.ids) > REMEMBERED:
                     self.ids.clear()
                     unknown = list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in unknown], add_special_tokens=False)
-                self.ids.update(zip(unknown, (np.array(f.ids, "<u4").tobytes() for f in found), strict=True))
+                self.ids.update(self._encode_words(unknown))
             yield b"".join(map(self.ids.__getitem__, words))
             for word in unknown:
                 if len(word) > LONGEST:
