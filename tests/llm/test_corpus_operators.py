@@ -272,6 +272,20 @@ def test_long_words_are_not_remembered():
     assert max(map(len, words.ids)) <= token_files.LONGEST
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    rng, folder = random.Random(3), os.environ["TOKENIZER_DIR"]
+    marks = ["river", "Été", "12", "'s", "日本", *",.;:!?'()<>|$*~²×", " ", "  ", "\n", "\t", "\0", "<|endoftext|>"]  # made up for the test
+    texts = ["river river, river. river!\nriver\n"] + ["".join(rng.choices(marks, k=rng.randrange(1, 20))) for _ in range(3000)]
+    pieces = sentencepiece_codec.PieceEncoder(f"{folder}/piece_bpe_32k.model")
+    words = token_files.WordEncoder(f"{folder}/word_bpe_49k.json")
+    pieces.encode(texts[0]), list(words.encode([texts[0].encode()]))
+    assert sum("river" in word for word in pieces.after_space) == 2  # after a space and after a line's end
+    assert sum(b"river" in word for word in words.ids) == 1
+    assert [pieces.encode(t)[0] for t in texts] == [pieces.library.encode(t) for t in texts]
+    tokenizer = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode([t.encode() for t in texts])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_license_notices(spark):
     texts = [None, "x CC-BY, cc by 4.0", "Some text.\nReleased under the MIT license!", "released it under the licence of MIT", "All rights\nreserved. " * 2, "w " * 500 + "licensed under the Apache License, Version 2.0 " + "w " * 500]
     found = sorted(license_scan.label_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())

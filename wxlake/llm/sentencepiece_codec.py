@@ -11,7 +11,9 @@ tried there.
 
 No token of such a model reaches over the start of a new word or over a
 character that only stands alone, so texts are encoded word by word and the
-ids of frequent words are kept.
+ids of frequent words are kept.  Where no token joins a letter to the punctuation
+after it, words are cut there too, so that a word is encoded once and not again
+with each mark that follows it.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
+from string import punctuation
 
 import ahocorasick
 import pyarrow as pa
@@ -31,6 +34,8 @@ from pyspark.sql import DataFrame
 from wxlake.llm.words import texts_of
 
 SPACE = "▁"  # stands for a space inside tokens
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+CUT = "\0"  # begins a part of a text that no space stands before
 
 #: Words, or pairs of tokens, that each worker remembers before it starts afresh.
 REMEMBERED = 600_000
@@ -57,7 +62,7 @@ class PieceEncoder:
 
     def __init__(self, model_file: str):
         self.segments = _Remembered(self.ids_of)
-        self.after_space = _Remembered(lambda word: self.ids_of(SPACE + word))
+        self.after_space = _Remembered(lambda word: self.ids_of(word[1:] if word.startswith(CUT) else SPACE + word))
         self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         sp = self.library
         kept = (i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i)))
@@ -65,10 +70,11 @@ class PieceEncoder:
         self.scores = {piece: sp.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fits: dict[tuple[str, str], bool] = {}
+        tokens = {piece for piece in self.ids if self.merged(piece) == [piece]}  # others never come out of merging
+        # Spelt backwards, so that tokens are found where they start: each with those that begin it, the longest first.
         self.tokens = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self.merged(piece) == [piece]:  # others never come out of merging
-                self.tokens.add_word(piece, len(piece))
+        for token in tokens:
+            self.tokens.add_word(token[::-1], tuple(token[:n] for n in range(len(token), 0, -1) if n == 1 or token[:n] in tokens))
         self.tokens.make_automaton()
         joined = {c for piece in self.ids if len(piece) > 1 for c in piece}
         alone = "".join(c for c in "\n\r\t" if c not in joined)
@@ -77,6 +83,10 @@ class PieceEncoder:
             self.word = re.compile(r"(?s).+")
         else:
             self.word = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + (f"|[{alone}]" if alone else ""))
+        self.alone = alone
+        touching = {mark for piece in self.ids for letter, mark in zip(piece, piece[1:], strict=False) if letter in LETTERS}
+        marks = re.escape("".join(c for c in punctuation if c not in touching))
+        self.marked = re.compile(f"[{marks}](?<=[{LETTERS}].)" if marks else "(?!)")
 
     def merged(self, text: str) -> list[str]:
         """Tokens of a short text by definition: merge the best pair, the leftmost of equals, until none is left."""
@@ -97,36 +107,29 @@ class PieceEncoder:
 
     def backtrack(self, text: str) -> list[str]:
         """Tokens of a text by longest matches; characters that no token holds stand alone."""
-        longest = [text[end + 1 - length : end + 1] for end, length in self.tokens.iter_long(text)]
-        if "".join(longest) == text and all(map(self.compatible, longest, longest[1:])):
-            return longest  # nothing to take back
-
-        lengths: list[list[int]] = [[] for _ in text]
-        for end, length in self.tokens.iter(text):
-            lengths[end - length + 1].append(length)  # shorter ones come first
-        for i, found in enumerate(lengths):
-            if not found or found[0] > 1:
-                lengths[i] = [1, *found]
-        failed = bytearray(len(text) + 1)
+        found = list(self.tokens.iter(text[::-1]))
+        found.reverse()
+        starting = dict(found)  # by the number of characters after the first; of several tokens the longest stays
+        left = len(text)
+        failed = bytearray(left + 1)
         tokens: list[str] = []
-        tried: list[int] = []  # per token: how many lengths are left to try at its start
-        at, left = 0, len(lengths[0]) if text else 0
-        while at < len(text):
-            while left:
-                left -= 1
-                end = at + lengths[at][left]
-                token = text[at:end]
-                if not failed[end] and (not tokens or self.compatible(tokens[-1], token)):
+        tried: list[Iterator[str]] = []  # per token: what is left to try at its start
+        before, options = "", iter(starting.get(left - 1) or text[:1])
+        while left:
+            for token in options:
+                after = left - len(token)
+                if not failed[after] and (not before or self.compatible(before, token)):
                     tokens.append(token)
-                    tried.append(left)
-                    at, left = end, len(lengths[end]) if end < len(text) else 0
+                    tried.append(options)
+                    before, left = token, after
+                    options = iter(starting.get(left - 1) or text[-left])
                     break
             else:
                 if not tokens:
                     return self.merged(text)
-                failed[at] = 1
-                at -= len(tokens.pop())
-                left = tried.pop()
+                failed[left] = 1
+                left += len(tokens.pop())
+                options, before = tried.pop(), tokens[-1] if tokens else ""
         return tokens
 
     def ids_of(self, text: str) -> tuple[tuple[int, ...], str]:
@@ -143,8 +146,11 @@ class PieceEncoder:
             if len(known) > REMEMBERED:
                 known.clear()
         normal = self.library.normalize(text)
-        if self.by_word and normal[:1] == SPACE and SPACE * 2 not in normal:
-            found = list(map(self.after_space.__getitem__, normal[1:].split(SPACE)))
+        if self.by_word and normal[:1] == SPACE and SPACE * 2 not in normal and CUT not in normal:
+            parts = self.marked.sub(rf"{SPACE}{CUT}\g<0>", normal[1:])
+            for c in self.alone:
+                parts = parts.replace(c, f"{SPACE}{CUT}{c}{SPACE}{CUT}")
+            found = list(map(self.after_space.__getitem__, parts.split(SPACE)))
         else:
             found = list(map(self.segments.__getitem__, self.word.findall(normal)))
         return list(chain.from_iterable([ids for ids, _ in found])), ",".join([listed for _, listed in found if listed])
