@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +14,7 @@ from wxlake.operators import analytics, quality
 from wxlake.operators.responses import quarantine_rejects
 from wxlake.plans import jobs
 from wxlake.schemas import RAW_SCHEMA
-from wxlake.sources import lake
+from wxlake.sources import lake, landing
 from wxlake.streaming import landing_stream
 
 COLUMNS = "object_key string, run_id long, zip_code string, country_code string, fetched_at timestamp, landed_at timestamp, http_status int, body string"
@@ -141,3 +142,12 @@ def test_city_names_are_compared_as_written_and_by_form(spark):
     rows = [(1, "São"), (1, "Sa\u0303o "), (1, "SÃO"), (2, "A"), (2, "B"), (2, "b"), (3, "C"), (3, "C"), (3, None), (None, "D"), (None, "E")]
     cities = spark.createDataFrame(rows, "city_id long, city_name string")
     assert sorted(map(tuple, quality.city_name_variants(cities).collect())) == [(1, 3, 1), (2, 3, 2)]
+
+
+def test_landing_files_are_written_a_few_bodies_at_a_time(tmp_path):
+    keys = [f"landing/json/run_id=1/zip_code={i % 3}/{i}.json" for i in range(150)]
+    batch = pa.record_batch([pa.array(keys), pa.array([None, *(f"é{i}" for i in range(1, 150))])], ["object_key", "body"])
+    parts = list(landing._write_objects(str(tmp_path))(iter([batch])))
+    assert max(part.num_rows for part in parts) <= landing.READ_BATCH
+    assert [row["object_key"] for part in parts for row in part.to_pylist()] == keys
+    assert [(tmp_path / key).read_text("utf-8") for key in keys] == ["", *(f"é{i}" for i in range(1, 150))]

@@ -3,7 +3,7 @@
 A landing object's key is its relative path,
 ``landing/json/run_id=<run or adhoc>/zip_code=<zip as typed>/<name>.json``.
 Writing a file per object is inherently per-row I/O, so it runs inside
-Arrow-batched ``mapInPandas`` tasks on the executors through a filesystem
+Arrow-batched tasks on the executors through a filesystem
 opened from the landing root's URI (local, HDFS or object store).
 """
 
@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,30 +34,36 @@ def open_folder(root: str):
     return filesystem, path.rstrip("/")
 
 
+# Bodies that a task holds at once, apart from what Spark hands it, when it writes or reads the landing folder.
+READ_BATCH = 64
+
+
 def _write_objects(root: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs as pafs
 
         filesystem, base = open_folder(root)
-        for pdf in batches:
-            written = []
-            for key, body in zip(pdf["object_key"], pdf["body"]):
-                data = (body or "").encode("utf-8")
-                target = f"{base}/{key}"
-                info = filesystem.get_file_info(target)
-                if info.type == pafs.FileType.File:
-                    with filesystem.open_input_stream(target) as f:
-                        if f.read() != data:
-                            raise ValueError(f"landing object {key} already exists with different content")
-                    written.append((key, len(data), False))
-                    continue
-                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                staging = f"{target}.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(staging) as out:
-                    out.write(data)
-                filesystem.move(staging, target)
-                written.append((key, len(data), True))
-            yield pd.DataFrame(written, columns=["object_key", "size_bytes", "created"])
+        for batch in batches:
+            for start in range(0, batch.num_rows, READ_BATCH):
+                some, written = batch.slice(start, READ_BATCH), []
+                for key, body in zip(some["object_key"].to_pylist(), some["body"].cast(pa.binary()).to_pylist(), strict=True):
+                    data = body or b""
+                    target = f"{base}/{key}"
+                    info = filesystem.get_file_info(target)
+                    if info.type == pafs.FileType.File:
+                        with filesystem.open_input_stream(target) as f:
+                            if f.read() != data:
+                                raise ValueError(f"landing object {key} already exists with different content")
+                        written.append((key, len(data), False))
+                        continue
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    staging = f"{target}.{uuid.uuid4().hex}.tmp"
+                    with filesystem.open_output_stream(staging) as out:
+                        out.write(data)
+                    filesystem.move(staging, target)
+                    written.append((key, len(data), True))
+                columns = zip(zip(*written, strict=True), (pa.string(), pa.int64(), pa.bool_()), strict=True)
+                yield pa.record_batch([pa.array(c, t) for c, t in columns], ["object_key", "size_bytes", "created"])
 
     return write
 
@@ -72,7 +79,7 @@ def land_raw_responses(landed: DataFrame, landing_root: str) -> DataFrame:
     """
     ship_package(landed.sparkSession)
     rows = landed.select("object_key", "body")
-    result = rows.mapInPandas(
+    result = rows.mapInArrow(
         _write_objects(landing_root), "object_key string, size_bytes bigint, created boolean"
     )
     return result
@@ -113,10 +120,6 @@ def list_landing(spark: SparkSession, landing_root: str, prefix: str = "landing/
     return files.withColumnRenamed("path", "object_key")
 
 
-# Bodies that a task holds at once when it reads the landing folder.
-READ_BATCH = 64
-
-
 def read_files(root: str, *, keep_all: bool = False):
     """Adds the text of each file; other columns than key and size stay if asked for."""
 
