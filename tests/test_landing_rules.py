@@ -14,7 +14,7 @@ from wxlake.operators import analytics, quality
 from wxlake.operators.responses import quarantine_rejects
 from wxlake.plans import jobs
 from wxlake.schemas import RAW_SCHEMA
-from wxlake.sources import lake, landing
+from wxlake.sources import archive, lake, landing
 from wxlake.streaming import landing_stream
 
 COLUMNS = "object_key string, run_id long, zip_code string, country_code string, fetched_at timestamp, landed_at timestamp, http_status int, body string"
@@ -151,3 +151,12 @@ def test_landing_files_are_written_a_few_bodies_at_a_time(tmp_path):
     assert max(part.num_rows for part in parts) <= landing.READ_BATCH
     assert [row["object_key"] for part in parts for row in part.to_pylist()] == keys
     assert [(tmp_path / key).read_text("utf-8") for key in keys] == ["", *(f"é{i}" for i in range(1, 150))]
+
+
+def test_an_archiving_task_writes_one_file(spark):
+    days = [dt.date(2024, 1, 1 + i % 12) for i in range(1200)]  # 100 objects of 10 bytes a day
+    objects = spark.createDataFrame([(f"{i}", 10, day) for i, day in enumerate(days)], "object_key string, size_bytes bigint, fetch_date date")
+    dealt = archive._dealt_by_date(objects, 500).groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("fetch_date").alias("days"), F.sum("size_bytes").alias("size")).collect()
+    assert len(dealt) == 24
+    assert {row.days for row in dealt} == {1}
+    assert max(row["size"] for row in dealt) < 750

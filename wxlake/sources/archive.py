@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxlake.operators.sizing import broadcast_if_small
@@ -23,8 +23,8 @@ from wxlake.sources.keyed import read_or_empty
 from wxlake.sources.landing import land_raw_responses, list_landing, open_folder, read_files
 
 ARCHIVE_DDL = f"{LANDED_DDL}, size_bytes BIGINT, batch INT, fetch_date DATE"
-#: Bytes of bodies that an archive file holds at most, before compression (a single longer body apart).
-FILE_BYTES = 256 << 20
+#: Bytes of bodies that an archive file holds at most, before compression (a single longer body apart); a task that writes one sorts them in memory.
+FILE_BYTES = 64 << 20
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -33,12 +33,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _dealt_by_date(objects: DataFrame, file_bytes: int) -> DataFrame:
-    """Objects dealt to tasks so that each writes about one file of one date, however many objects a date has."""
+    """Objects dealt to tasks so that each writes one file of one date, however many objects a date has."""
     days = objects.groupBy("fetch_date").agg(F.ceil(F.sum("size_bytes") / file_bytes).alias("files"), F.count("*").alias("n"))
-    days = broadcast_if_small(days.select(F.col("fetch_date").alias("day"), F.greatest(F.col("files"), F.lit(1)).alias("files")))
+    files, earlier = F.greatest("files", F.lit(1)), Window.orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(F.col("fetch_date").alias("day"), files.alias("files"), F.coalesce(F.sum(files).over(earlier), F.lit(0)).alias("first"))
+    days = broadcast_if_small(days)
     tasks = days.agg(F.sum("files")).first()[0] or 1
-    dealt = objects.join(days, objects.fetch_date.eqNullSafe(days.day)).withColumn("lot", F.pmod(F.xxhash64("object_key"), "files"))
-    return dealt.repartition(int(tasks), "fetch_date", "lot").drop("day", "files", "lot")
+    dealt = objects.join(days, objects.fetch_date.eqNullSafe(days.day))
+    lot = (F.col("first") + F.pmod(F.xxhash64("object_key"), "files")).cast("int")
+    return dealt.withColumn("lot", lot).repartitionById(int(tasks), "lot").drop("day", "files", "first", "lot")
 
 
 def store_landed(landing_root: str, log: DataFrame, path: str, batch: int, file_bytes: int = FILE_BYTES) -> int:
