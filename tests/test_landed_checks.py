@@ -53,6 +53,18 @@ def test_field_types_equal_a_plain_walk(spark, data_dir):
     assert got == {k: (values[k], objects[k]) for k in values}
 
 
+def test_field_types_take_one_pass_at_any_depth(spark):
+    def jobs(depth: int) -> int:
+        # A body made up for the test: lists in lists around a number too small for a double.
+        body = '{"a":' + "[" * depth + "1e-400" + "]" * depth + "}"
+        spark.sparkContext.setJobGroup(f"depth {depth}", "")
+        found = {(r.path, r.json_type) for r in field_types.body_field_types(spark.createDataFrame([("k", body)], "object_key string, body string")).collect()}
+        assert found == {("a" + "[]" * i, "array" if i < depth else "decimal") for i in range(depth + 1)}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert jobs(1) == jobs(6)
+
+
 def _km(a, b):
     (p, q), (r, s) = (map(math.radians, x[:2]) for x in (a, b))
     h = math.sin((p - r) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((q - s) / 2) ** 2
