@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from wxlake.operators import field_types, places, units
 from wxlake.operators.responses import response_index
@@ -85,6 +86,19 @@ def test_near_places_equal_a_double_loop(spark):
     assert found[45.0, 0.0, "BR"].near_city_key == "45.00.0AR"
 
 
+def test_places_are_read_from_each_body_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(body: str) -> str:
+        read.add(1)
+        return body
+
+    bodies = [json.dumps({"list": [], "city": {"coord": {"lat": lat, "lon": 1.5}, "country": "BR"}}) for lat in (1.5, 2.5, None, 1.5)]
+    landed = spark.createDataFrame([(str(i), "1", b) for i, b in enumerate(bodies)], BODY).withColumn("body", F.udf(count, "string")("body"))
+    assert sorted(map(tuple, places.seen_places(landed).collect())) == [(1.5, 1.5, "BR"), (2.5, 1.5, "BR")]
+    assert read.value == len(bodies)
+
+
 def _response(key, city, *temperatures):
     slots = [{"dt": 1770000000, "main": {} if t is None else {"temp": t}} for t in temperatures]
     return key, "1", json.dumps({"cod": "200", "message": 0, "cnt": 1, "list": slots, "city": {"id": city, "name": "x"}})

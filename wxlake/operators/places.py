@@ -18,11 +18,16 @@ RADIUS_KM = 6371.0
 
 
 def seen_places(landed: DataFrame) -> DataFrame:
-    """The distinct (latitude, longitude, country) of the cities of all good responses, none of them null."""
+    """The distinct (latitude, longitude, country) of the cities of all good responses, none of them null.
+
+    They are stored before those with a null are left out.  Otherwise Spark tests for
+    nulls on the bodies already, and parses each of them again for every test.
+    """
+    shared_root(landed.sparkSession)
     city, good = F.col("doc.city"), F.col("reason").isNull()
     fields = {"latitude": city["coord"]["lat"], "longitude": city["coord"]["lon"], "country": city["country"]}
     rows = classify(landed).select(*(F.when(good, value).alias(name) for name, value in fields.items()))
-    return rows.distinct().dropna()
+    return rows.distinct().checkpoint().dropna()
 
 
 def _distance(a: str, b: str) -> Column:
