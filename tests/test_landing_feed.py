@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from wxlake.sources import landing
 from wxlake.sources.landing import land_raw_responses
 from wxlake.sources.landing_feed import _FolderStream, follow_folder, read_folder
 
@@ -50,3 +51,22 @@ def test_files_noted_before_a_stop_are_handed_out_after_it(spark, scratch):
     assert again.latestOffset() == again.latestOffset() == {"round": 2}
     keys = [key for part in again.partitions({"round": 0}, {"round": 2}) for batch in again.read(part) for key in batch["object_key"].to_pylist()]
     assert sorted(keys) == sorted(FIRST | LATER)
+
+
+def test_landing_hands_tasks_few_bodies_at_once(spark, scratch, monkeypatch):
+    batches, write = spark.sparkContext.accumulator(0), landing._write_objects
+
+    def counted(root):
+        def each(given):
+            for batch in given:
+                batches.add(1)
+                yield batch
+
+        return lambda given: write(root)(each(given))
+
+    monkeypatch.setattr(landing, "_write_objects", counted)
+    usual = spark.conf.get(landing.BATCH_BYTES_SETTING)
+    # 20 MB of bodies made up for the test.
+    objects = spark.range(200, numPartitions=1).selectExpr("concat('landing/json/run_id=1/zip_code=1/', id, '.json') object_key", "repeat('x', 100000) body")
+    assert landing.land_all(objects, scratch) == 200
+    assert batches.value >= 5 and spark.conf.get(landing.BATCH_BYTES_SETTING) == usual

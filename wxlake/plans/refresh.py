@@ -11,7 +11,7 @@ from wxlake.schemas import FACT_COLUMNS
 from wxlake.session import fresh_dir, pin_utc
 from wxlake.sources import keyed, lake
 from wxlake.sources.archive import LandingFolder, read_archive
-from wxlake.sources.landing import land_raw_responses, list_landing, manifest_from_files
+from wxlake.sources.landing import land_all, list_landing, manifest_from_files
 from wxlake.sources.tables import landed_responses, later_responses, read_table
 from wxlake.streaming.landing_stream import ingest_incremental
 
@@ -188,5 +188,5 @@ def archive_landing(spark: SparkSession, root: str) -> DataFrame:
 def landing_manifest_files(spark: SparkSession, root: str) -> DataFrame:
     """The files of a landing folder, checked against the log of landed objects."""
     landed, folder = landed_responses(spark, root), fresh_dir(spark, "landing")
-    land_raw_responses(landed, folder).count()
+    land_all(landed, folder)
     return manifest_from_files(list_landing(spark, folder), landed)

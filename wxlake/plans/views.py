@@ -266,11 +266,10 @@ def upsert_latest_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def land_raw_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every landing object written as one file at its key, then the landing folder read back."""
-    from wxlake.sources.landing import land_raw_responses as land
-    from wxlake.sources.landing import read_landing
+    from wxlake.sources.landing import land_all, read_landing
 
     landing_root = fresh_dir(spark, "landing")
-    land(_landed(spark, root), landing_root).count()
+    land_all(_landed(spark, root), landing_root)
     return read_landing(spark, landing_root).select("object_key", "body")
 
 

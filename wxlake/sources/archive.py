@@ -20,7 +20,7 @@ from wxlake.operators.sizing import broadcast_if_small
 from wxlake.schemas import LANDED_DDL
 from wxlake.session import fresh_dir
 from wxlake.sources.keyed import read_or_empty
-from wxlake.sources.landing import land_raw_responses, list_landing, open_folder, read_files
+from wxlake.sources.landing import land_all, list_landing, open_folder, read_files
 
 ARCHIVE_DDL = f"{LANDED_DDL}, size_bytes BIGINT, batch INT, fetch_date DATE"
 #: Bytes of bodies that an archive file holds at most, before compression (a single longer body apart); a task that writes one sorts them in memory.
@@ -90,7 +90,7 @@ class LandingFolder:
 
     def land(self, landed: DataFrame) -> int:
         """Write a file for every landed object."""
-        return land_raw_responses(landed, self.root).count()
+        return land_all(landed, self.root)
 
     def clear_archived(self, path: str) -> int:
         """Remove the files whose object the archive holds in full; returns how many there were."""

@@ -37,6 +37,11 @@ def open_folder(root: str):
 # Bodies that a task holds at once, apart from what Spark hands it, when it writes or reads the landing folder.
 READ_BATCH = 64
 
+# Bytes of bodies that Spark hands a task at once when it writes the landing folder. Its usual 64 MB are held twice, for
+# the batch at work and the next one, in every task.
+WRITE_BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def _write_objects(root: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,6 +90,20 @@ def land_raw_responses(landed: DataFrame, landing_root: str) -> DataFrame:
     return result
 
 
+def land_all(landed: DataFrame, landing_root: str) -> int:
+    """Run ``land_raw_responses`` now, with little memory whatever the number of objects; the number of input rows."""
+    conf = landed.sparkSession.conf
+    usual = conf.get(BATCH_BYTES_SETTING, None)
+    conf.set(BATCH_BYTES_SETTING, str(WRITE_BATCH_BYTES))
+    try:
+        return land_raw_responses(landed, landing_root).count()
+    finally:
+        if usual is None:
+            conf.unset(BATCH_BYTES_SETTING)
+        else:
+            conf.set(BATCH_BYTES_SETTING, usual)
+
+
 def _children(root: str, kind: str):
     """The folders, or the ``.json`` files with their sizes, that lie directly in each given folder."""
 
